@@ -8,8 +8,20 @@ These are what a scheduler calls. The operators they compose live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .operators import cleaning as cl
+from .operators import features as fe
+from .operators import outliers as out
+from .operators import profiling as prof
+from .operators import validation as val
 from .plans import analytics as qa
+from .plans import kpis as kp
+from .plans import preparation as prep
+from .plans import reports as rp
+from .session import new_output_dir
+from .sources import files, views
+from .sources import tables as tbl
 from .sources.tables import read_table
 
 
@@ -82,3 +94,467 @@ def city_freight(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_orders(spark: SparkSession, root: str) -> DataFrame:
     return qa.lookup_orders(*_t(spark, root, "customer_orders"))
+
+
+# ---- loading and sinks ----------------------------------------------------------
+
+def load_raw_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return tbl.load_raw_dataset(spark, root)[1]
+
+
+def export_cleaned_csv(spark: SparkSession, root: str) -> DataFrame:
+    dataset = {n: files.drop_binary(read_table(spark, root, n)) for n in tbl.SALES_TABLES}
+    return files.export_dataset_csv(spark, dataset, new_output_dir(spark, "csv-export"))
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    return views.publish_views(spark, {n: read_table(spark, root, n) for n in tbl.SALES_TABLES})
+
+
+def replicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    orders = read_table(spark, root, "customer_orders")
+    return files.create_and_append(files.replicate_rows(orders), new_output_dir(spark, "orders-x700"))
+
+
+def write_clustered_orders(spark: SparkSession, root: str) -> DataFrame:
+    orders = read_table(spark, root, "customer_orders")
+    return files.write_clustered(orders, new_output_dir(spark, "orders-clustered"), ["customer_code", "order_date"])
+
+
+def lookup_orders_at_scale(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest customer's rows from the 700-fold table, checked against its
+    copy clustered by customer_code; returns the clustered lookup."""
+    orders = read_table(spark, root, "customer_orders")
+    customer = qa.busiest_customer(orders)
+    big = files.create_and_append(files.replicate_rows(orders), new_output_dir(spark, "orders-x700"))
+    clustered = files.write_clustered(big, new_output_dir(spark, "orders-x700-by-customer"), ["customer_code"])
+    plain = qa.lookup_orders_at_scale(big, customer).count()
+    fast = qa.lookup_orders_at_scale(clustered, customer)
+    if fast.count() != plain:
+        raise RuntimeError("clustered and plain lookups disagree")
+    return fast
+
+
+def approved_items_table(spark: SparkSession, root: str) -> DataFrame:
+    items = read_table(spark, root, "intake_sheet")
+    return files.replace_table(items.where(F.col("quality_approval") == "Approved"),
+                               new_output_dir(spark, "approved-items"))
+
+
+# ---- profiling -------------------------------------------------------------------
+
+def _all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in tbl.ALL_TABLES}
+
+
+def _sales(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in tbl.SALES_TABLES}
+
+
+def missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    return prof.missing_profile(_all(spark, root))
+
+
+def completeness_bands(spark: SparkSession, root: str) -> DataFrame:
+    return prof.completeness_bands(_all(spark, root))
+
+
+def profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    return prof.profile_summary(_all(spark, root))
+
+
+def high_missing_columns(spark: SparkSession, root: str) -> DataFrame:
+    return prof.high_missing_columns(_all(spark, root))
+
+
+def missing_audit(spark: SparkSession, root: str) -> DataFrame:
+    return prof.missing_audit(_all(spark, root))
+
+
+def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
+    return prof.infer_column_types(_all(spark, root))
+
+
+def text_columns(spark: SparkSession, root: str) -> DataFrame:
+    return prof.text_columns(_all(spark, root))
+
+
+def id_audit(spark: SparkSession, root: str) -> DataFrame:
+    return prof.id_audit(_sales(spark, root))
+
+
+def distribution_shape(spark: SparkSession, root: str) -> DataFrame:
+    return prof.distribution_shape(read_table(spark, root, "order_lines"))
+
+
+def freight_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return out.freight_histogram(read_table(spark, root, "customer_orders"))
+
+
+def box_summary(spark: SparkSession, root: str) -> DataFrame:
+    return out.box_summary(_sales(spark, root))
+
+
+# ---- cleaning ----------------------------------------------------------------------
+
+def nullify_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return cl.nullify_tokens(read_table(spark, root, "customer_accounts"))
+
+
+def fill_category_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    cats = read_table(spark, root, "product_categories")
+    return cl.fill_from_lookup(cats, "description", "category_name", prep.CATEGORY_DESCRIPTIONS).drop("picture")
+
+
+def _filled(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    before = {t: cl.nullify_tokens(read_table(spark, root, t)) for t in cl.DEFAULT_FILLS}
+    after = {t: cl.fill_constants(df, cl.DEFAULT_FILLS[t]) for t, df in before.items()}
+    return before, after
+
+
+def fill_constants(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the six tables, write them, and return the filled customer accounts."""
+    _, after = _filled(spark, root)
+    folder = new_output_dir(spark, "filled")
+    written = {t: files.replace_table(df, f"{folder}/{t}") for t, df in after.items()}
+    return written["customer_accounts"]
+
+
+def fill_report(spark: SparkSession, root: str) -> DataFrame:
+    before, after = _filled(spark, root)
+    return cl.fill_report(before, after)
+
+
+def fill_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    return cl.fill_placeholders(read_table(spark, root, "supplier_firms"), prep.SUPPLIER_PLACEHOLDER_COLUMNS)
+
+
+def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    return cl.normalize_text(read_table(spark, root, "customer_accounts"))
+
+
+def dedupe_customers(spark: SparkSession, root: str) -> DataFrame:
+    return cl.dedupe_normalized(cl.normalize_text(read_table(spark, root, "customer_accounts")))
+
+
+def drop_nonpositive_lines(spark: SparkSession, root: str) -> DataFrame:
+    return cl.drop_nonpositive(read_table(spark, root, "order_lines"))
+
+
+def drop_image_columns(spark: SparkSession, root: str) -> DataFrame:
+    return cl.drop_columns(read_table(spark, root, "product_categories"), ["picture", "photo"])
+
+
+def impute_by_skew(spark: SparkSession, root: str) -> DataFrame:
+    return cl.impute_by_skew(cl.drop_nonpositive(read_table(spark, root, "order_lines")))
+
+
+def standardize_staff_dates(spark: SparkSession, root: str) -> DataFrame:
+    staff = cl.drop_columns(read_table(spark, root, "staff"), ["photo"])
+    return cl.standardize_dates(staff, ["birth_date", "hire_date"])
+
+
+def standardize_territory_codes(spark: SparkSession, root: str) -> DataFrame:
+    return cl.standardize_codes(read_table(spark, root, "sales_territories"), "territory_id")
+
+
+def coerce_intake_numbers(spark: SparkSession, root: str) -> DataFrame:
+    items = read_table(spark, root, "intake_sheet").select("product_serial", "unit_quantity", "unit_price")
+    return cl.coerce_numeric(items, ["unit_quantity", "unit_price"])
+
+
+def nullify_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    return cl.nullify_out_of_range(read_table(spark, root, "order_lines"), "discount", 0.0, 1.0)
+
+
+def repair_negatives(spark: SparkSession, root: str) -> DataFrame:
+    return cl.repair_negatives(read_table(spark, root, "catalog_products"),
+                               zero=("units_in_stock", "units_on_order", "reorder_level"))
+
+
+def repair_date_order(spark: SparkSession, root: str) -> DataFrame:
+    return cl.repair_date_order(read_table(spark, root, "customer_orders"))
+
+
+def drop_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
+    lines, orders = _t(spark, root, "order_lines", "customer_orders")
+    return cl.drop_orphans(lines, orders, "order_id")
+
+
+def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
+    cleaned = prep.clean_dataset(spark, _sales(spark, root), new_output_dir(spark, "prepared"))
+    return prep.cleaned_manifest({k: v for k, v in cleaned.items() if k not in ("rule_summary", "invalid_records")})
+
+
+# ---- features --------------------------------------------------------------------
+
+def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    return fe.calendar_features(read_table(spark, root, "customer_orders"))
+
+
+def delivery_features(spark: SparkSession, root: str) -> DataFrame:
+    return fe.delivery_features(read_table(spark, root, "customer_orders"))
+
+
+def late_shipments(spark: SparkSession, root: str) -> DataFrame:
+    return fe.late_shipments(read_table(spark, root, "customer_orders"))
+
+
+def line_value(spark: SparkSession, root: str) -> DataFrame:
+    return fe.with_line_value(read_table(spark, root, "order_lines"))
+
+
+def min_max_scale(spark: SparkSession, root: str) -> DataFrame:
+    return fe.min_max_scale(read_table(spark, root, "order_lines"))
+
+
+def customer_features(spark: SparkSession, root: str) -> DataFrame:
+    return fe.customer_features(*_t(spark, root, "customer_orders", "order_lines"))
+
+
+def price_tertiles(spark: SparkSession, root: str) -> DataFrame:
+    return fe.price_tertiles(read_table(spark, root, "catalog_products"))
+
+
+def merge_contact_columns(spark: SparkSession, root: str) -> DataFrame:
+    return fe.merge_contact_columns(cl.nullify_tokens(read_table(spark, root, "customer_accounts")))
+
+
+def label_discontinued(spark: SparkSession, root: str) -> DataFrame:
+    return fe.label_discontinued(read_table(spark, root, "catalog_products"))
+
+
+def popularity_class(spark: SparkSession, root: str) -> DataFrame:
+    return fe.popularity_class(*_t(spark, root, "catalog_products", "order_lines"))
+
+
+def stock_status(spark: SparkSession, root: str) -> DataFrame:
+    return fe.stock_status(read_table(spark, root, "catalog_products"))
+
+
+def discounted_price(spark: SparkSession, root: str) -> DataFrame:
+    return fe.discounted_price(read_table(spark, root, "catalog_products"))
+
+
+# ---- outliers --------------------------------------------------------------------
+
+def _outlier_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    lines, orders, products = _t(spark, root, "order_lines", "customer_orders", "catalog_products")
+    return {"order_lines": lines, "customer_orders": orders, "catalog_products": products,
+            "customer_features": fe.customer_features(orders, lines)}
+
+
+def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return out.iqr_outliers(_outlier_dataset(spark, root))
+
+
+def approx_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
+    return out.approx_outlier_fences(_outlier_dataset(spark, root))
+
+
+def zscore_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return out.zscore_outliers(_outlier_dataset(spark, root))
+
+
+def compare_outlier_methods(spark: SparkSession, root: str) -> DataFrame:
+    return out.compare_outlier_methods(_outlier_dataset(spark, root))
+
+
+def winsorize_freight(spark: SparkSession, root: str) -> DataFrame:
+    return out.winsorize(read_table(spark, root, "customer_orders")).select("order_id", "freight", "freight_capped")
+
+
+def tail_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return out.tail_outliers(_outlier_dataset(spark, root))
+
+
+def extreme_values(spark: SparkSession, root: str) -> DataFrame:
+    return out.extreme_values(read_table(spark, root, "customer_orders"))
+
+
+def outlier_impact(spark: SparkSession, root: str) -> DataFrame:
+    return out.outlier_impact(_outlier_dataset(spark, root))
+
+
+def flag_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Flag lines (returned), and write flagged orders, products and customer features."""
+    d = _outlier_dataset(spark, root)
+    folder = new_output_dir(spark, "flagged")
+    files.replace_table(out.flag_outliers(d["customer_orders"], ["freight"]), f"{folder}/customer_orders")
+    files.replace_table(out.flag_outliers(d["catalog_products"], ["units_in_stock", "reorder_level"]),
+                        f"{folder}/catalog_products")
+    files.replace_table(out.flag_outliers(d["customer_features"], ["total_orders", "total_spend"]),
+                        f"{folder}/customer_features")
+    return out.flag_outliers(d["order_lines"], ["unit_price", "quantity", "discount"])
+
+
+def outlier_flag_summary(spark: SparkSession, root: str) -> DataFrame:
+    return out.outlier_flag_summary(_outlier_dataset(spark, root))
+
+
+# ---- validation --------------------------------------------------------------------
+
+def _rule_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in
+            ("customer_orders", "order_lines", "catalog_products", "product_categories")}
+
+
+def rule_summary(spark: SparkSession, root: str) -> DataFrame:
+    return val.rule_summary(_rule_dataset(spark, root))
+
+
+def invalid_records(spark: SparkSession, root: str) -> DataFrame:
+    return val.invalid_records(_rule_dataset(spark, root), columns=val.INVALID_RECORD_COLUMNS)
+
+
+def validation_before_after(spark: SparkSession, root: str) -> DataFrame:
+    return val.validation_before_after(_rule_dataset(spark, root), _rule_dataset(spark, root))
+
+
+def range_checks(spark: SparkSession, root: str) -> DataFrame:
+    d = _outlier_dataset(spark, root)
+    return val.range_checks(d["order_lines"], d["customer_orders"], d["catalog_products"], d["customer_features"])
+
+
+def date_sequence_audit(spark: SparkSession, root: str) -> DataFrame:
+    return val.date_sequence_audit(read_table(spark, root, "customer_orders"))
+
+
+def find_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return val.find_orphans(*_t(spark, root, "order_lines", "customer_orders", "catalog_products",
+                                "product_categories"))
+
+
+def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    return val.primary_key_audit(_sales(spark, root))
+
+
+def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    return val.foreign_key_audit(_sales(spark, root))
+
+
+def column_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    return val.column_constraint_audit(_sales(spark, root))
+
+
+def append_checked_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Check a batch of lines against an empty target; append the accepted ones."""
+    lines, orders, products = _t(spark, root, "order_lines", "customer_orders", "catalog_products")
+    target = lines.limit(0)
+    checked = val.append_checked(target, lines, ["order_id", "product_id"],
+                                 [("unknown order", orders, "order_id", "order_id"),
+                                  ("unknown product", products, "product_id", "product_id")])
+    folder = new_output_dir(spark, "checked-lines")
+    files.replace_table(checked, f"{folder}/checked")
+    stored = spark.read.parquet(f"{folder}/checked")
+    files.create_and_append(stored.where(F.col("status") == "accepted").drop("status", "reason"),
+                            f"{folder}/order_lines")
+    return stored
+
+
+def validate_intake(spark: SparkSession, root: str) -> DataFrame:
+    return val.validate_intake(*_t(spark, root, "intake_sheet", "product_categories"))
+
+
+# ---- reports -------------------------------------------------------------------------
+
+def on_order_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return rp.on_order_by_category(*_t(spark, root, "catalog_products", "product_categories"))
+
+
+def freight_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return rp.freight_pivot(*_t(spark, root, "customer_orders", "carriers"))
+
+
+def demand_vs_price(spark: SparkSession, root: str) -> DataFrame:
+    return rp.demand_vs_price(read_table(spark, root, "order_lines"))
+
+
+def inventory_value_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    return rp.inventory_value_by_supplier(*_t(spark, root, "catalog_products", "supplier_firms"))
+
+
+def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return rp.revenue_by_country(*_t(spark, root, "order_lines", "customer_orders"))
+
+
+def warehouse_value(spark: SparkSession, root: str) -> DataFrame:
+    return rp.warehouse_value(read_table(spark, root, "intake_sheet"))
+
+
+def product_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    return rp.product_order_counts(*_t(spark, root, "order_lines", "catalog_products"))
+
+
+def employee_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    return rp.employee_order_counts(*_t(spark, root, "customer_orders", "staff"))
+
+
+def default_ship_to(spark: SparkSession, root: str) -> DataFrame:
+    return rp.default_ship_to(*_t(spark, root, "customer_orders", "customer_accounts"))
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return rp.order_totals(*_t(spark, root, "order_lines", "customer_orders"))
+
+
+def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    return rp.invoice_lines(*_t(spark, root, "order_lines", "customer_orders", "customer_accounts"))
+
+
+def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    return rp.category_performance(*_t(spark, root, "order_lines", "catalog_products", "product_categories"))
+
+
+def customer_spend_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return rp.customer_spend_tiers(*_t(spark, root, "order_lines", "customer_orders", "customer_accounts"))
+
+
+def customer_frequency_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return rp.customer_frequency_tiers(*_t(spark, root, "order_lines", "customer_orders", "customer_accounts"))
+
+
+def top_percent_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    return rp.top_percent_by_spend(*_t(spark, root, "order_lines", "customer_orders", "customer_accounts"))
+
+
+def top_percent_by_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return rp.top_percent_by_frequency(*_t(spark, root, "order_lines", "customer_orders", "customer_accounts"))
+
+
+# ---- KPIs ----------------------------------------------------------------------------
+
+def total_sales(spark: SparkSession, root: str) -> DataFrame:
+    return kp.total_sales(read_table(spark, root, "order_lines"))
+
+
+def average_order_value(spark: SparkSession, root: str) -> DataFrame:
+    return kp.average_order_value(*_t(spark, root, "order_lines", "customer_orders"))
+
+
+def regional_sales(spark: SparkSession, root: str) -> DataFrame:
+    return kp.regional_sales(*_t(spark, root, "order_lines", "customer_orders", "customer_accounts"))
+
+
+def on_time_rate(spark: SparkSession, root: str) -> DataFrame:
+    return kp.on_time_rate(read_table(spark, root, "customer_orders"))
+
+
+def average_processing_days(spark: SparkSession, root: str) -> DataFrame:
+    return kp.average_processing_days(read_table(spark, root, "customer_orders"))
+
+
+def freight_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return kp.freight_ratio(*_t(spark, root, "order_lines", "customer_orders"))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return kp.customer_lifetime_value(*_t(spark, root, "order_lines", "customer_orders"))
+
+
+def retention_rate(spark: SparkSession, root: str) -> DataFrame:
+    return kp.retention_rate(read_table(spark, root, "customer_orders"))
+
+
+def employee_sales(spark: SparkSession, root: str) -> DataFrame:
+    return kp.employee_sales(*_t(spark, root, "order_lines", "customer_orders", "staff"))
