@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import sqltext
 from ..functions.columns import (
     NUMBER_PATTERN, lpad_short, normalize_spaces, null_safe,
     parse_date, strip_ws, text_number, title_case,
@@ -295,3 +296,116 @@ def drop_orphans(child: DataFrame, parent: DataFrame, on: str, parent_on: str |
     kept once however many parents match; NULL keys never match)."""
     keys = parent.select(F.col(parent_on or on).alias("__pk")).where(F.col("__pk").isNotNull())
     return child.join(keys, F.col(on) == F.col("__pk"), "left_semi")
+
+
+_S, _N = sqltext.strip, sqltext.nullify
+_ACCOUNT_COLUMNS = ("customer_code", "company_name", "contact_name", "contact_title", "address", "city", "region",
+                    "postal_code", "country", "phone", "fax")
+_SUPPLIER_COLUMNS = ("supplier_id", "company_name", "contact_name", "contact_title", "address", "city", "region",
+                     "postal_code", "country", "phone", "fax", "home_page")
+
+NULLIFY_TOKENS_SQL = "SELECT " + ", ".join(f"{_N(c)} AS {c}" for c in _ACCOUNT_COLUMNS) + " FROM customer_accounts"
+
+_LOOKUP_SQL = "CASE " + " ".join(f"WHEN {_S('category_name')} = '{k}' THEN '{v}'"
+                                 for k, v in {"Preserves": "Jams and spreads", "Spices": "Spices and salts",
+                                              "Bakery": "Baked goods"}.items()) + " END"
+FILL_CATEGORY_DESCRIPTIONS_SQL = f"""
+SELECT category_id, category_name, coalesce(description, {_LOOKUP_SQL}) AS description,
+       description IS NULL AND ({_LOOKUP_SQL}) IS NOT NULL AS filled
+FROM product_categories
+"""
+
+FILL_CONSTANTS_SQL = "SELECT " + ", ".join(
+    f"coalesce({_N(c)}, 'Unknown') AS {c}" if c == "region" else
+    f"coalesce({_N(c)}, 'No Fax') AS {c}" if c == "fax" else f"{_N(c)} AS {c}"
+    for c in _ACCOUNT_COLUMNS) + " FROM customer_accounts"
+
+FILL_PLACEHOLDERS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {_S(c)} IS NULL OR {_S(c)} IN ('', 'nan', 'Nan', 'None', '<na>') THEN 'Unknown' ELSE {_S(c)} END AS {c}"
+    if c in ("contact_name", "contact_title", "city", "region") else c
+    for c in _SUPPLIER_COLUMNS) + " FROM supplier_firms"
+
+
+def _title_sql(col: str) -> str:
+    spaced = f"regexp_replace({_S(col)}, '{sqltext.WS}+', ' ', 'g')"
+    titled = (f"array_to_string(list_transform(regexp_extract_all({spaced}, '(\\pL+|[^\\pL]+)'), "
+              f"lambda r: upper(r[1]) || lower(r[2:])), '')")
+    return f"CASE WHEN {titled} IN ('', 'Nan', 'None', '<Na>') THEN NULL ELSE {titled} END"
+
+
+NORMALIZE_TEXT_SQL = "SELECT " + ", ".join(
+    c if c == "customer_code" else f"{_title_sql(c)} AS {c}" for c in _ACCOUNT_COLUMNS) + " FROM customer_accounts"
+
+DEDUPE_CUSTOMERS_SQL = f"SELECT DISTINCT * FROM ({NORMALIZE_TEXT_SQL})"
+
+DROP_NONPOSITIVE_LINES_SQL = """
+SELECT * FROM order_lines WHERE NOT coalesce(unit_price <= 0, false) AND NOT coalesce(quantity <= 0, false)
+"""
+
+DROP_IMAGE_COLUMNS_SQL = "SELECT category_id, category_name, description FROM product_categories"
+
+IMPUTE_BY_SKEW_SQL = f"""
+WITH base AS ({DROP_NONPOSITIVE_LINES_SQL}),
+s AS (SELECT CASE WHEN abs(skewness(unit_price)) > 1 THEN quantile_cont(unit_price, 0.5) ELSE avg(unit_price) END AS fp,
+             CASE WHEN abs(skewness(quantity)) > 1 THEN quantile_cont(quantity, 0.5) ELSE avg(quantity) END AS fq
+      FROM base)
+SELECT order_id, product_id, coalesce(unit_price, fp) AS unit_price,
+       coalesce(quantity, CAST(trunc(fq) AS INTEGER)) AS quantity, discount
+FROM base, s
+"""
+
+
+def _staff_date_sql(col: str) -> str:
+    x = _S(col)
+    fmts = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y", "%d %b %Y")
+    return "CAST(coalesce(" + ", ".join(f"try_strptime({x}, '{f}')" for f in fmts) + f") AS DATE) AS {col}"
+
+
+STANDARDIZE_STAFF_DATES_SQL = f"""
+SELECT employee_id, last_name, first_name, title, title_of_courtesy, {_staff_date_sql('birth_date')},
+       {_staff_date_sql('hire_date')}, address, city, region, postal_code, country, home_phone, extension, notes,
+       reports_to, photo_path
+FROM staff
+"""
+
+STANDARDIZE_TERRITORY_CODES_SQL = f"""
+WITH t AS (SELECT regexp_replace({_S('territory_id')}, '\\.0$', '') AS code, territory_description, region_id
+           FROM sales_territories)
+SELECT CASE WHEN length(code) < 5 THEN lpad(code, 5, '0') ELSE code END AS territory_id, territory_description,
+       region_id
+FROM t
+"""
+
+_NUM = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+COERCE_INTAKE_NUMBERS_SQL = f"""
+SELECT product_serial,
+       CASE WHEN regexp_matches({_S('unit_quantity')}, '{_NUM}') THEN CAST({_S('unit_quantity')} AS DOUBLE) END
+       AS unit_quantity,
+       CASE WHEN regexp_matches({_S('unit_price')}, '{_NUM}') THEN CAST({_S('unit_price')} AS DOUBLE) END AS unit_price
+FROM intake_sheet
+"""
+
+NULLIFY_OUT_OF_RANGE_SQL = """
+SELECT order_id, product_id, unit_price, quantity, CASE WHEN discount BETWEEN 0 AND 1 THEN discount END AS discount
+FROM order_lines
+"""
+
+REPAIR_NEGATIVES_SQL = """
+SELECT product_id, product_name, supplier_id, category_id, quantity_per_unit, unit_price,
+       CASE WHEN units_in_stock < 0 THEN 0 ELSE units_in_stock END AS units_in_stock,
+       CASE WHEN units_on_order < 0 THEN 0 ELSE units_on_order END AS units_on_order,
+       CASE WHEN reorder_level < 0 THEN 0 ELSE reorder_level END AS reorder_level, discontinued
+FROM catalog_products
+"""
+
+REPAIR_DATE_ORDER_SQL = """
+SELECT order_id, customer_code, employee_id, order_date,
+       CASE WHEN required_date < order_date THEN NULL ELSE required_date END AS required_date,
+       CASE WHEN shipped_date < order_date THEN NULL ELSE shipped_date END AS shipped_date,
+       ship_via, freight, ship_name, ship_address, ship_city, ship_region, ship_postal_code, ship_country, entered_at
+FROM customer_orders
+"""
+
+DROP_ORPHAN_LINES_SQL = """
+SELECT * FROM order_lines l WHERE EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = l.order_id)
+"""

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import sqltext
 from ..functions.columns import line_value as line_value_expr
 from ..functions.columns import round_half_away
 from ..functions.stats import attach, quantile_columns
@@ -172,3 +173,79 @@ def discounted_price(products: DataFrame, rate: float = 0.2) -> DataFrame:
     """Name and price after the discount, rounded to a whole number, halves to even."""
     return products.select("product_name",
                            F.bround(F.col("unit_price") * F.lit(1.0 - rate), 0).alias("discounted_price"))
+
+
+CALENDAR_FEATURES_SQL = """
+SELECT order_id, order_date, CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(month(order_date) AS INTEGER) AS order_month, dayname(order_date) AS order_weekday
+FROM customer_orders
+"""
+
+DELIVERY_FEATURES_SQL = """
+SELECT order_id, CAST(date_diff('day', order_date, shipped_date) AS INTEGER) AS shipping_days,
+       CASE WHEN shipped_date > required_date THEN 'Delayed' ELSE 'On-Time' END AS delivery_status
+FROM customer_orders
+"""
+
+LATE_SHIPMENTS_SQL = """
+SELECT order_id, coalesce(shipped_date > required_date, false) AS late_shipment,
+       CAST(CASE WHEN date_diff('day', required_date, shipped_date) < 0 THEN 0
+                 ELSE date_diff('day', required_date, shipped_date) END AS INTEGER) AS delay_days
+FROM customer_orders
+"""
+
+LINE_VALUE_SQL = "SELECT *, unit_price * quantity * (1 - discount) AS line_value FROM order_lines"
+
+MIN_MAX_SCALE_SQL = """
+WITH m AS (SELECT min(unit_price) AS a, max(unit_price) AS b, min(quantity) AS c, max(quantity) AS d FROM order_lines)
+SELECT l.*, (l.unit_price - m.a) / NULLIF(m.b - m.a, 0) AS unit_price_scaled,
+       CAST(l.quantity - m.c AS DOUBLE) / NULLIF(m.d - m.c, 0) AS quantity_scaled
+FROM order_lines l, m
+"""
+
+CUSTOMER_FEATURES_SQL = "SELECT * FROM " + sqltext.customer_features()
+
+PRICE_TERTILES_SQL = """
+WITH e AS (SELECT quantile_cont(unit_price, 1 / 3) AS e1, quantile_cont(unit_price, 2 / 3) AS e2
+           FROM catalog_products)
+SELECT product_id, unit_price,
+       CASE WHEN unit_price IS NULL THEN NULL WHEN round(unit_price, 9) <= round(e1, 9) THEN 'Low'
+            WHEN round(unit_price, 9) <= round(e2, 9) THEN 'Medium' ELSE 'High' END AS price_category
+FROM catalog_products, e
+"""
+
+_N = sqltext.nullify
+MERGE_CONTACT_COLUMNS_SQL = f"""
+WITH a AS (SELECT customer_code, {_N('phone')} AS phone, {_N('fax')} AS fax, {_N('country')} AS country,
+                  {_N('city')} AS city, {_N('address')} AS address FROM customer_accounts)
+SELECT customer_code, concat_ws(' / ', phone, coalesce(fax, 'No Fax')) AS contact,
+       CASE WHEN country IS NULL AND city IS NULL AND address IS NULL THEN NULL
+            ELSE concat_ws(', ', country, city, address) END AS location
+FROM a
+"""
+
+LABEL_DISCONTINUED_SQL = """
+SELECT product_id, discontinued,
+       CASE discontinued WHEN 0 THEN 'in production' WHEN 1 THEN 'discontinued' END AS status
+FROM catalog_products
+"""
+
+POPULARITY_CLASS_SQL = """
+WITH s AS (SELECT product_id, sum(quantity) AS q FROM order_lines GROUP BY product_id),
+p AS (SELECT p.product_id, CAST(coalesce(s.q, 0) AS BIGINT) AS sold,
+             CAST(coalesce(s.q, 0) AS DOUBLE) / greatest(coalesce(p.reorder_level, 1), 1) AS ratio
+      FROM catalog_products p LEFT JOIN s ON s.product_id = p.product_id),
+q AS (SELECT quantile_cont(ratio, 0.25) AS q1, quantile_cont(ratio, 0.5) AS q2, quantile_cont(ratio, 0.75) AS q3
+      FROM p)
+SELECT product_id, sold, ratio,
+       CASE WHEN ratio > q3 THEN 'A' WHEN ratio > q2 THEN 'B' WHEN ratio > q1 THEN 'C' ELSE 'D' END AS popularity
+FROM p, q
+"""
+
+STOCK_STATUS_SQL = """
+SELECT product_id, CASE WHEN discontinued = 1 THEN 'Discontinued' WHEN units_in_stock > reorder_level THEN 'OK'
+                        WHEN units_on_order > 0 THEN 'In Transit' ELSE 'Reorder' END AS stock_status
+FROM catalog_products
+"""
+
+DISCOUNTED_PRICE_SQL = "SELECT product_name, round_even(unit_price * 0.8, 0) AS discounted_price FROM catalog_products"

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import sqltext
 from ..functions.columns import line_value
 from ..functions.stats import attach
 from .analytics import unique_by, unique_orders
@@ -104,3 +105,65 @@ def employee_sales(lines: DataFrame, orders: DataFrame, staff: DataFrame) -> Dat
 def kpi_overview(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Headline figures in one row: total sales, on-time rate and mean processing days."""
     return attach(attach(total_sales(lines), on_time_rate(orders)), average_processing_days(orders))
+
+
+_LV = sqltext.line_value
+_PER_ORDER = f"(SELECT order_id, sum({_LV()}) AS revenue, sum(quantity) AS units FROM order_lines GROUP BY order_id)"
+
+TOTAL_SALES_SQL = f"SELECT sum({_LV()}) AS total_sales, count(*) AS line_count FROM order_lines"
+
+AVERAGE_ORDER_VALUE_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id FROM customer_orders
+           WHERE order_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'),
+j AS (SELECT o.order_id, l.revenue FROM o LEFT JOIN {_PER_ORDER} l ON l.order_id = o.order_id)
+SELECT count(*) AS order_count, coalesce(sum(revenue), 0)::DOUBLE AS sales,
+       coalesce(sum(revenue), 0)::DOUBLE / NULLIF(count(*), 0) AS average_order_value FROM j
+"""
+
+REGIONAL_SALES_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, customer_code FROM customer_orders WHERE customer_code IS NOT NULL)
+SELECT a.country, a.city, sum({_LV('l')}) AS sales
+FROM order_lines l JOIN o ON l.order_id = o.order_id JOIN customer_accounts a ON a.customer_code = o.customer_code
+GROUP BY a.country, a.city
+"""
+
+ON_TIME_RATE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, shipped_date, required_date FROM customer_orders)
+SELECT count(*) AS order_count, count(*) FILTER (WHERE shipped_date < required_date) AS on_time_orders,
+       CAST(count(*) FILTER (WHERE shipped_date < required_date) AS DOUBLE) / NULLIF(count(*), 0) AS on_time_rate
+FROM o
+"""
+
+AVERAGE_PROCESSING_DAYS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date, shipped_date FROM customer_orders
+           WHERE order_date IS NOT NULL AND shipped_date IS NOT NULL)
+SELECT count(*) AS shipped_orders, avg(date_diff('day', order_date, shipped_date)) AS average_processing_days FROM o
+"""
+
+FREIGHT_RATIO_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, freight FROM customer_orders)
+SELECT o.order_id, l.revenue, o.freight, o.freight / NULLIF(l.revenue, 0) AS freight_ratio
+FROM o LEFT JOIN {_PER_ORDER} l ON l.order_id = o.order_id
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, customer_code FROM customer_orders WHERE customer_code IS NOT NULL)
+SELECT o.customer_code, sum({_LV('l')}) AS lifetime_value, count(DISTINCT o.order_id) AS order_count
+FROM order_lines l JOIN o ON l.order_id = o.order_id GROUP BY o.customer_code
+"""
+
+RETENTION_RATE_SQL = """
+WITH c AS (SELECT customer_code, count(DISTINCT order_id) AS n FROM customer_orders
+           WHERE customer_code IS NOT NULL GROUP BY customer_code)
+SELECT count(*) AS ordering_customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(100 AS DOUBLE) * count(*) FILTER (WHERE n >= 2) / NULLIF(count(*), 0) AS retention_rate FROM c
+"""
+
+EMPLOYEE_SALES_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, employee_id FROM customer_orders WHERE employee_id IS NOT NULL),
+e AS (SELECT DISTINCT employee_id, first_name, last_name FROM staff)
+SELECT e.employee_id, e.first_name || ' ' || e.last_name AS employee_name, count(*) AS order_count,
+       CAST(sum(l.units) AS BIGINT) AS units, sum(l.revenue) AS sales
+FROM o LEFT JOIN {_PER_ORDER} l ON l.order_id = o.order_id JOIN e ON e.employee_id = o.employee_id
+GROUP BY e.employee_id, e.first_name, e.last_name
+"""

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import sqltext
 from ..functions.columns import DECIMAL_PATTERN, is_blank, line_value, round_half_away, strip_ws
 from ..functions.stats import kth_largest
 from .analytics import unique_by, unique_orders
@@ -220,3 +221,132 @@ def top_percent_by_frequency(lines: DataFrame, orders: DataFrame, customers: Dat
                              grain: str = "line") -> DataFrame:
     f = customer_frequency(lines, orders, customers, grain)
     return top_percent(f, "frequency", pct).orderBy(F.col("frequency").desc(), "customer_code")
+
+
+_LV = sqltext.line_value
+_S = sqltext.strip
+_ORDERS_OF_KNOWN = """(SELECT DISTINCT order_id, customer_code FROM customer_orders
+    WHERE customer_code IN (SELECT customer_code FROM customer_accounts))"""
+
+ON_ORDER_BY_CATEGORY_SQL = """
+SELECT c.category_id, c.category_name, CAST(sum(p.units_on_order) AS BIGINT) AS total_units_on_order
+FROM catalog_products p JOIN (SELECT DISTINCT category_id, category_name FROM product_categories) c
+  ON p.category_id = c.category_id
+GROUP BY c.category_id, c.category_name
+"""
+
+FREIGHT_PIVOT_SQL = """
+SELECT ship_country, sum(freight) FILTER (WHERE ship_via = 1) AS freight_via_1,
+       sum(freight) FILTER (WHERE ship_via = 2) AS freight_via_2,
+       sum(freight) FILTER (WHERE ship_via = 3) AS freight_via_3
+FROM customer_orders WHERE ship_via IN (SELECT shipper_id FROM carriers) GROUP BY ship_country
+"""
+
+DEMAND_VS_PRICE_SQL = """
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity, avg(unit_price) AS avg_unit_price,
+       count(*) AS line_count
+FROM order_lines GROUP BY product_id
+"""
+
+INVENTORY_VALUE_BY_SUPPLIER_SQL = """
+SELECT supplier_id, sum(units_in_stock * unit_price) AS inventory_value, count(*) AS product_rows
+FROM catalog_products WHERE supplier_id IN (SELECT supplier_id FROM supplier_firms) GROUP BY supplier_id
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_date, ship_country FROM customer_orders
+           WHERE order_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31')
+SELECT o.ship_country, sum({_LV('l')}) AS revenue FROM order_lines l JOIN o ON l.order_id = o.order_id
+GROUP BY o.ship_country
+"""
+
+WAREHOUSE_VALUE_SQL = f"""
+SELECT count(*) AS counted_rows,
+       coalesce(sum(CAST({_S('unit_quantity')} AS DOUBLE) * CAST({_S('unit_price')} AS DOUBLE)), 0)::DOUBLE
+       AS warehouse_value
+FROM intake_sheet
+WHERE regexp_matches({_S('unit_quantity')}, '^[+-]?[0-9]+(\\.[0-9]+)?$')
+  AND regexp_matches({_S('unit_price')}, '^[+-]?[0-9]+(\\.[0-9]+)?$')
+"""
+
+PRODUCT_ORDER_COUNTS_SQL = """
+SELECT p.product_name, count(*) AS line_count
+FROM order_lines l JOIN catalog_products p ON l.product_id = p.product_id GROUP BY p.product_name
+"""
+
+EMPLOYEE_ORDER_COUNTS_SQL = """
+SELECT s.last_name, count(DISTINCT o.order_id) AS order_count
+FROM customer_orders o JOIN (SELECT DISTINCT employee_id, last_name FROM staff) s ON o.employee_id = s.employee_id
+GROUP BY s.last_name
+"""
+
+
+def _ship(field: str, account: str) -> str:
+    return (f"CASE WHEN o.{field} IS NULL OR {sqltext.blank('o.' + field)} THEN a.{account} "
+            f"ELSE o.{field} END AS {field}")
+
+
+DEFAULT_SHIP_TO_SQL = f"""
+SELECT o.order_id, o.customer_code, {', '.join(_ship(s, a) for s, a in SHIP_FIELDS)}
+FROM customer_orders o LEFT JOIN {sqltext.preferred_accounts()} a ON o.customer_code = a.customer_code
+"""
+
+ORDER_TOTALS_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, freight FROM customer_orders),
+l AS (SELECT order_id, sum({_LV()}) AS v FROM order_lines GROUP BY order_id)
+SELECT o.order_id, coalesce(l.v, 0)::DOUBLE AS lines_total, coalesce(o.freight, 0)::DOUBLE AS freight,
+       coalesce(l.v, 0) + coalesce(o.freight, 0) AS order_total
+FROM o LEFT JOIN l ON l.order_id = o.order_id
+"""
+
+INVOICE_LINES_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_date, customer_code, freight FROM customer_orders),
+t AS (SELECT order_id, sum({_LV()}) AS v FROM order_lines GROUP BY order_id)
+SELECT l.order_id, o.order_date, o.customer_code, a.phone, l.product_id, l.quantity, l.unit_price, l.discount,
+       {_LV('l')} AS line_total, o.freight, coalesce(t.v, 0) + coalesce(o.freight, 0) AS order_total
+FROM order_lines l JOIN o ON l.order_id = o.order_id JOIN t ON t.order_id = l.order_id
+LEFT JOIN {sqltext.preferred_accounts()} a ON a.customer_code = o.customer_code
+"""
+
+CATEGORY_PERFORMANCE_SQL = f"""
+WITH c AS (SELECT DISTINCT category_id, category_name FROM product_categories),
+pc AS (SELECT category_id, count(DISTINCT product_id) AS n FROM catalog_products GROUP BY category_id),
+s AS (SELECT p.category_id, sum({_LV('l')}) AS v
+      FROM order_lines l JOIN catalog_products p ON l.product_id = p.product_id GROUP BY p.category_id)
+SELECT c.category_id, c.category_name, coalesce(pc.n, 0) AS product_count, round(s.v, 4) AS net_sales
+FROM c LEFT JOIN pc ON pc.category_id = c.category_id LEFT JOIN s ON s.category_id = c.category_id
+ORDER BY net_sales DESC NULLS LAST, c.category_id
+"""
+
+_SPEND = f"""(SELECT o.customer_code, sum(round({_LV('l')}, 4)) AS spend, count(DISTINCT o.order_id) AS order_count
+    FROM order_lines l JOIN {_ORDERS_OF_KNOWN} o ON l.order_id = o.order_id GROUP BY o.customer_code)"""
+
+CUSTOMER_SPEND_TIERS_SQL = f"""
+SELECT customer_code, spend, order_count,
+       CASE WHEN spend > 50000 THEN 'high' WHEN spend IS NULL OR spend < 10000 THEN 'low' ELSE 'medium' END AS tier
+FROM {_SPEND} ORDER BY spend DESC NULLS LAST, customer_code
+"""
+
+_FREQUENCY = f"""(SELECT o.customer_code, count(*) AS frequency
+    FROM order_lines l JOIN {_ORDERS_OF_KNOWN} o ON l.order_id = o.order_id GROUP BY o.customer_code)"""
+
+CUSTOMER_FREQUENCY_TIERS_SQL = f"""
+SELECT customer_code, frequency,
+       CASE WHEN frequency > 50 THEN 'high' WHEN frequency < 10 THEN 'low' ELSE 'medium' END AS tier
+FROM {_FREQUENCY} ORDER BY frequency DESC, customer_code
+"""
+
+
+def _top_percent_sql(source: str, value: str) -> str:
+    return f"""
+WITH s AS (SELECT customer_code, {value} FROM {source} WHERE {value} IS NOT NULL),
+r AS (SELECT {value}, row_number() OVER (ORDER BY {value} DESC) AS rn FROM s),
+k AS (SELECT CAST(ceil(count(*) * 10 / 100.0) AS BIGINT) AS k FROM s)
+SELECT customer_code, {value} FROM s
+WHERE {value} >= (SELECT r.{value} FROM r, k WHERE r.rn = k.k)
+ORDER BY {value} DESC, customer_code
+"""
+
+
+TOP_PERCENT_BY_SPEND_SQL = _top_percent_sql(_SPEND, "spend")
+TOP_PERCENT_BY_FREQUENCY_SQL = _top_percent_sql(_FREQUENCY, "frequency")

@@ -51,31 +51,45 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
 
 
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (2, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+            return True
+        places = max(_decimals(a), _decimals(b))
+        return places <= 4 and abs(a - b) <= 1.0001 * 10 ** (-places)
+    return a == b
 
 
-def rows_of_sql(con, sql):
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+def _decimals(x: float) -> int:
+    t = repr(x)
+    return len(t.split(".")[1]) if "." in t and "e" not in t else 99
+
+
+def rows_of_spark(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same_rows(df, con, sql, columns=None):
-    """Same columns and the same multiset of rows (floats to 6 places)."""
+def assert_same_rows(df, con, sql):
+    """Same columns and the same multiset of rows. Floats agree to 1e-9
+    relative, or, for values rounded to a few places, to one unit in the
+    last place (sums added in another order may round the other way)."""
     got_cols = df.columns
     exp = con.execute(sql)
     exp_cols = [d[0] for d in exp.description]
     assert got_cols == exp_cols, (got_cols, exp_cols)
-    got = Counter(rows_of_spark(df))
-    want = Counter(tuple(_norm(v) for v in r) for r in exp.fetchall())
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    got = sorted(rows_of_spark(df), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in exp.fetchall()), key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_close(a, b) for a, b in zip(g, w))]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
