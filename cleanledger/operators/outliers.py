@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import sqltext
 from ..functions.columns import round_half_away
 from ..functions.stats import attach, quantile_columns
 
@@ -310,3 +311,140 @@ def box_summary(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, s
                 for c in cols]
         parts.append(a.select(F.inline(F.array(*rows))))
     return _union(parts)
+
+
+_SOURCES = {"order_lines": "order_lines", "customer_orders": "customer_orders",
+            "catalog_products": "catalog_products", "customer_features": "cf"}
+_WITH_CF = "WITH cf AS " + sqltext.customer_features() + "\n"
+
+
+def _fence_sql(table: str, col: str) -> str:
+    src, x = _SOURCES[table], f"CAST({col} AS DOUBLE)"
+    return f"""(SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+        FROM (SELECT quantile_cont({x}, 0.25) AS q1, quantile_cont({x}, 0.75) AS q3 FROM {src}))"""
+
+
+def _iqr_part(table: str, col: str) -> str:
+    src, x = _SOURCES[table], f"CAST({col} AS DOUBLE)"
+    return f"""SELECT '{table}' AS table_name, '{col}' AS column_name, f.q1, f.q3, f.iqr, f.lower, f.upper,
+        (SELECT count(*) FROM {src} WHERE {x} < f.lower OR {x} > f.upper) AS outlier_count
+    FROM {_fence_sql(table, col)} f"""
+
+
+def _z_part(table: str, col: str) -> str:
+    src, x = _SOURCES[table], f"CAST({col} AS DOUBLE)"
+    return f"""SELECT '{table}' AS table_name, '{col}' AS column_name, s.mean, s.std,
+        (SELECT count(*) FROM {src} WHERE s.std > 0 AND abs({x} - s.mean) > 3 * s.std) AS outlier_count, s.n
+    FROM (SELECT avg({x}) AS mean, stddev_samp({x}) AS std, count({x}) AS n FROM {src}) s"""
+
+
+IQR_OUTLIERS_SQL = _WITH_CF + "\nUNION ALL\n".join(_iqr_part(t, c) for t, c in TARGETS)
+
+
+ZSCORE_OUTLIERS_SQL = (_WITH_CF + "SELECT table_name, column_name, mean, std, outlier_count FROM ("
+                       + "\nUNION ALL\n".join(_z_part(t, c) for t, c in TARGETS) + ") WHERE n > 0")
+
+COMPARE_OUTLIER_METHODS_SQL = (_WITH_CF + "SELECT i.table_name, i.column_name, i.outlier_count AS iqr_count, "
+                               "CASE WHEN z.n > 0 THEN z.outlier_count ELSE 0 END AS z_count FROM ("
+                               + "\nUNION ALL\n".join(_iqr_part(t, c) for t, c in TARGETS) + ") i JOIN ("
+                               + "\nUNION ALL\n".join(_z_part(t, c) for t, c in TARGETS)
+                               + ") z ON i.table_name = z.table_name AND i.column_name = z.column_name")
+
+WINSORIZE_FREIGHT_SQL = """
+WITH p AS (SELECT quantile_cont(freight, 0.05) AS lo, quantile_cont(freight, 0.95) AS hi FROM customer_orders)
+SELECT order_id, freight,
+       CASE WHEN freight < lo THEN lo WHEN freight > hi THEN hi ELSE freight END AS freight_capped
+FROM customer_orders, p
+"""
+
+TAIL_OUTLIERS_SQL = f"""
+SELECT 'order_lines' AS table_name, 'quantity' AS column_name, 'upper' AS side, f.lower, f.upper,
+       CAST(NULL AS BIGINT) AS low_count,
+       (SELECT count(*) FROM order_lines WHERE quantity > f.upper) AS high_count,
+       (SELECT count(*) FROM order_lines WHERE quantity > f.upper) > 0 AS has_outliers
+FROM {_fence_sql('order_lines', 'quantity')} f
+UNION ALL
+SELECT 'catalog_products', 'unit_price', 'both', f.lower, f.upper,
+       (SELECT count(*) FROM catalog_products WHERE unit_price < f.lower),
+       (SELECT count(*) FROM catalog_products WHERE unit_price > f.upper),
+       (SELECT count(*) FROM catalog_products WHERE unit_price < f.lower OR unit_price > f.upper) > 0
+FROM {_fence_sql('catalog_products', 'unit_price')} f
+"""
+
+EXTREME_VALUES_SQL = """
+(SELECT 'largest' AS side, CAST(row_number() OVER (ORDER BY freight DESC) AS INTEGER) AS rank, freight
+ FROM customer_orders WHERE freight IS NOT NULL ORDER BY freight DESC LIMIT 10)
+UNION ALL
+(SELECT 'smallest', CAST(row_number() OVER (ORDER BY freight) AS INTEGER), freight
+ FROM customer_orders WHERE freight IS NOT NULL ORDER BY freight LIMIT 10)
+"""
+
+
+def _impact_part(table: str, col: str) -> str:
+    src, x = _SOURCES[table], f"CAST({col} AS DOUBLE)"
+    inside = f"{x} BETWEEN f.lower AND f.upper"
+    return f"""SELECT '{table}' AS table_name, '{col}' AS column_name, avg({x}) AS mean_before,
+        avg({x}) FILTER (WHERE {inside}) AS mean_after,
+        avg({x}) FILTER (WHERE {inside}) - avg({x}) AS mean_change,
+        stddev_samp({x}) AS std_before, stddev_samp({x}) FILTER (WHERE {inside}) AS std_after,
+        stddev_samp({x}) FILTER (WHERE {inside}) - stddev_samp({x}) AS std_change,
+        count(*) FILTER (WHERE {x} < f.lower OR {x} > f.upper) AS removed
+    FROM {src}, {_fence_sql(table, col)} f"""
+
+
+OUTLIER_IMPACT_SQL = _WITH_CF + "\nUNION ALL\n".join(_impact_part(t, c) for t, c in TARGETS)
+
+FLAG_OUTLIERS_SQL = f"""
+SELECT l.*, coalesce(l.unit_price < a.lower OR l.unit_price > a.upper, false) AS unit_price_is_outlier,
+       coalesce(l.quantity < b.lower OR l.quantity > b.upper, false) AS quantity_is_outlier,
+       coalesce(l.discount < c.lower OR l.discount > c.upper, false) AS discount_is_outlier
+FROM order_lines l, {_fence_sql('order_lines', 'unit_price')} a, {_fence_sql('order_lines', 'quantity')} b,
+     {_fence_sql('order_lines', 'discount')} c
+"""
+
+
+def _flag_summary_part(table: str, col: str) -> str:
+    src, x = _SOURCES[table], f"CAST({col} AS DOUBLE)"
+    return f"""SELECT '{table}' AS table_name, '{col}' AS column_name, f.lower, f.upper,
+        count(*) FILTER (WHERE {x} < f.lower OR {x} > f.upper) AS outlier_count,
+        round(100.0::DOUBLE * count(*) FILTER (WHERE {x} < f.lower OR {x} > f.upper) / NULLIF(count({x}), 0), 2)
+        AS outlier_pct,
+        CASE WHEN count({x}) > 0 THEN 'Flagged and kept' ELSE 'No numeric data' END AS decision
+    FROM {src}, {_fence_sql(table, col)} f GROUP BY f.lower, f.upper"""
+
+
+OUTLIER_FLAG_SUMMARY_SQL = _WITH_CF + "\nUNION ALL\n".join(_flag_summary_part(t, c) for t, c in FLAG_TARGETS)
+
+
+def _box_part(table: str, col: str) -> str:
+    src, x = _SOURCES[table], f"CAST({col} AS DOUBLE)"
+    return f"""SELECT '{table}' AS table_name, '{col}' AS column_name, q.q1, q.median, q.q3,
+        min({x}) FILTER (WHERE {x} >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+        max({x}) FILTER (WHERE {x} <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+        count(*) FILTER (WHERE {x} < q.q1 - 1.5 * (q.q3 - q.q1) OR {x} > q.q3 + 1.5 * (q.q3 - q.q1)) AS outlier_count
+    FROM {src}, (SELECT quantile_cont({x}, 0.25) AS q1, quantile_cont({x}, 0.5) AS median,
+                        quantile_cont({x}, 0.75) AS q3 FROM {src}) q
+    GROUP BY q.q1, q.median, q.q3"""
+
+
+BOX_SUMMARY_SQL = "\nUNION ALL\n".join(_box_part(t, c) for t, c in BOX_TARGETS)
+
+FREIGHT_HISTOGRAM_SQL = """
+WITH p AS (SELECT quantile_cont(freight, 0.05) AS lo, quantile_cont(freight, 0.95) AS hi FROM customer_orders),
+v AS (SELECT 'before' AS stage, freight AS x FROM customer_orders WHERE freight IS NOT NULL
+      UNION ALL
+      SELECT 'after', CASE WHEN freight < lo THEN lo WHEN freight > hi THEN hi ELSE freight END
+      FROM customer_orders, p WHERE freight IS NOT NULL),
+m AS (SELECT stage, min(x) AS mn, max(x) AS mx FROM v GROUP BY stage),
+b AS (SELECT v.stage, CASE WHEN m.mx = m.mn THEN 1
+                           ELSE CAST(least(floor((v.x - m.mn) / (m.mx - m.mn) * 25), 24) + 1 AS INTEGER) END AS bin
+      FROM v JOIN m ON v.stage = m.stage),
+c AS (SELECT stage, bin, count(*) AS n FROM b GROUP BY stage, bin),
+g AS (SELECT m.stage, r.bin, m.mn, m.mx FROM m, (SELECT CAST(range + 1 AS INTEGER) AS bin FROM range(25)) r
+      WHERE m.mx > m.mn OR r.bin = 1)
+SELECT g.stage, g.bin,
+       CASE WHEN g.mx = g.mn THEN g.mn ELSE g.mn + (g.bin - 1) * ((g.mx - g.mn) / 25) END AS lower,
+       CASE WHEN g.mx = g.mn OR g.bin = 25 THEN g.mx ELSE g.mn + g.bin * ((g.mx - g.mn) / 25) END AS upper,
+       coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c ON c.stage = g.stage AND c.bin = g.bin
+"""

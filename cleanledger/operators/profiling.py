@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import sqltext
 from ..functions.columns import (
     DEFAULT_READER_TOKENS, INTEGER_PATTERN, LOOSE_NUMBER_PATTERN, MISSING_TOKENS, is_missing_text,
     round_half_away, strip_ws,
 )
 from ..functions.stats import attach, sample_excess_kurtosis, sample_skewness
+from ..sources.tables import ALL_TABLES, SALES_TABLES, SCHEMAS
 
 
 def type_name(dt: T.DataType) -> str:
@@ -206,3 +208,130 @@ def distribution_shape(df: DataFrame, cols: Sequence[str] = ("unit_price", "quan
                      F.coalesce(round_half_away(F.col(f"{c}__sb"), 4) == round_half_away(F.col(f"{c}__sa"), 4),
                                 F.lit(False)).alias("preserved")) for c in cols]
     return a.select(F.inline(F.array(*rows)))
+
+
+def _col_missing_sql(f: T.StructField) -> str:
+    return sqltext.missing(f.name) if isinstance(f.dataType, T.StringType) else f"{f.name} IS NULL"
+
+
+def _missing_counts_sql(tables) -> str:
+    parts = []
+    for name in tables:
+        for f in SCHEMAS[name].fields:
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+                         f"count(*) FILTER (WHERE {_col_missing_sql(f)}) AS missing_count, "
+                         f"'{type_name(f.dataType)}' AS data_type FROM {name}")
+    return "(" + "\nUNION ALL\n".join(parts) + ")"
+
+
+_PCT = "CASE WHEN row_count = 0 THEN 0.0 ELSE CAST(100.0 AS DOUBLE) * missing_count / row_count END"
+_COUNTS_ALL = _missing_counts_sql(ALL_TABLES)
+
+MISSING_PROFILE_SQL = f"""
+SELECT table_name, column_name, row_count, missing_count, round({_PCT}, 2) AS missing_pct,
+       round(100 - ({_PCT}), 2) AS available_pct, data_type FROM {_COUNTS_ALL}
+"""
+
+COMPLETENESS_BANDS_SQL = f"""
+SELECT table_name, column_name, round(p, 2) AS missing_pct,
+       CASE WHEN p > 30 THEN 'High' WHEN p > 10 THEN 'Medium' ELSE 'Low' END AS missing_band,
+       CASE WHEN 100 - p > 90 THEN 'High' WHEN 100 - p > 70 THEN 'Medium' ELSE 'Low' END AS available_band
+FROM (SELECT *, {_PCT} AS p FROM {_COUNTS_ALL})
+"""
+
+PROFILE_SUMMARY_SQL = f"""
+SELECT count(*) AS column_count, count(DISTINCT table_name) AS table_count,
+       count(*) FILTER (WHERE missing_count = 0) AS complete_columns,
+       count(*) FILTER (WHERE missing_count > 0) AS gap_columns
+FROM {_COUNTS_ALL}
+"""
+
+HIGH_MISSING_COLUMNS_SQL = f"""
+SELECT table_name, column_name, missing_count, round(p, 2) AS missing_pct
+FROM (SELECT *, {_PCT} AS p FROM {_COUNTS_ALL}) WHERE row_count > 0 AND p > 30
+"""
+
+
+def _audit_sql() -> str:
+    parts = []
+    for name in ALL_TABLES:
+        for f in SCHEMAS[name].fields:
+            cond = (f"{f.name} IS NULL OR {f.name} IN ({sqltext.quoted(DEFAULT_READER_TOKENS)})"
+                    if isinstance(f.dataType, T.StringType) else f"{f.name} IS NULL")
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE {cond}) AS missing_cells FROM {name}")
+    return "(" + "\nUNION ALL\n".join(parts) + ")"
+
+
+MISSING_AUDIT_SQL = f"""
+WITH c AS {_audit_sql()}
+SELECT 'column' AS level, table_name, column_name, missing_cells FROM c
+UNION ALL
+SELECT 'table', table_name, NULL, CAST(sum(missing_cells) AS BIGINT) FROM c GROUP BY table_name
+UNION ALL
+SELECT 'overall', NULL, NULL, CAST(sum(missing_cells) AS BIGINT) FROM c
+"""
+
+
+def _infer_sql() -> str:
+    parts = []
+    for name in ALL_TABLES:
+        fields = SCHEMAS[name].fields
+        for f in fields:
+            if isinstance(f.dataType, T.StringType):
+                v = f"CASE WHEN {sqltext.missing(f.name)} THEN NULL ELSE {sqltext.strip(f.name)} END"
+                typ = (f"(SELECT CASE WHEN n = 0 THEN 'double' WHEN i = n THEN 'bigint' WHEN d = n THEN 'double' "
+                       f"WHEN b = n THEN 'boolean' ELSE 'string' END FROM (SELECT count(v) AS n, "
+                       f"count(*) FILTER (WHERE regexp_matches(v, '{INTEGER_PATTERN}') "
+                       f"AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS i, "
+                       f"count(*) FILTER (WHERE regexp_matches(v, '{LOOSE_NUMBER_PATTERN}')) AS d, "
+                       f"count(*) FILTER (WHERE lower(v) IN ('true', 'false')) AS b "
+                       f"FROM (SELECT {v} AS v FROM {name})))")
+            else:
+                typ = f"'{type_name(f.dataType)}'"
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, {typ} AS inferred_type, "
+                         f"{len(fields)} AS column_count")
+    return "\nUNION ALL\n".join(parts)
+
+
+INFER_COLUMN_TYPES_SQL = _infer_sql()
+
+TEXT_COLUMNS_SQL = f"SELECT table_name, column_name FROM ({INFER_COLUMN_TYPES_SQL}) WHERE inferred_type = 'string'"
+
+
+def _id_audit_sql() -> str:
+    parts = []
+    for name in SALES_TABLES:
+        for f in SCHEMAS[name].fields:
+            if not (f.name.endswith("_id") or f.name == "customer_code"):
+                continue
+            if isinstance(f.dataType, T.StringType) and f.name != "customer_code":
+                nonnum = (f"count(*) FILTER (WHERE NOT {sqltext.missing(f.name)} AND NOT "
+                          f"regexp_matches({sqltext.strip(f.name)}, '{LOOSE_NUMBER_PATTERN}'))")
+            else:
+                nonnum = "CAST(0 AS BIGINT)"
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE {_col_missing_sql(f)}) AS null_count, {nonnum} AS non_numeric_count "
+                         f"FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+ID_AUDIT_SQL = f"""
+WITH a AS ({_id_audit_sql()})
+SELECT *, CASE WHEN null_count = 0 AND non_numeric_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM a
+UNION ALL
+SELECT 'ALL', NULL, CAST(sum(null_count) AS BIGINT), CAST(sum(non_numeric_count) AS BIGINT),
+       CASE WHEN sum(null_count) = 0 AND sum(non_numeric_count) = 0 THEN 'PASS' ELSE 'FAIL' END FROM a
+"""
+
+
+def _shape_part(col: str) -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    s = f"(({x} - m.mn) / NULLIF(m.mx - m.mn, 0))"
+    return f"""SELECT '{col}' AS column_name, skewness({x}) AS skew_before, skewness({s}) AS skew_after,
+        kurtosis({x}) AS kurt_before, kurtosis({s}) AS kurt_after,
+        coalesce(round(skewness({x}), 4) = round(skewness({s}), 4), false) AS preserved
+    FROM order_lines, (SELECT min({x}) AS mn, max({x}) AS mx FROM order_lines) m"""
+
+
+DISTRIBUTION_SHAPE_SQL = "\nUNION ALL\n".join(_shape_part(c) for c in ("unit_price", "quantity"))

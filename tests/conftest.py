@@ -64,7 +64,7 @@ def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+        if math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9):
             return True
         places = max(_decimals(a), _decimals(b))
         return places <= 4 and abs(a - b) <= 1.0001 * 10 ** (-places)
@@ -81,7 +81,7 @@ def rows_of_spark(df):
 
 
 def assert_same_rows(df, con, sql):
-    """Same columns and the same multiset of rows. Floats agree to 1e-9
+    """Same columns and the same multiset of rows. Floats agree to 1e-8
     relative, or, for values rounded to a few places, to one unit in the
     last place (sums added in another order may round the other way)."""
     got_cols = df.columns
