@@ -137,8 +137,7 @@ def lookup_orders_at_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def approved_items_table(spark: SparkSession, root: str) -> DataFrame:
     items = read_table(spark, root, "intake_sheet")
-    return files.replace_table(items.where(F.col("quality_approval") == "Approved"),
-                               new_output_dir(spark, "approved-items"))
+    return files.replace_table(files.approved_items(items), new_output_dir(spark, "approved-items"))
 
 
 # ---- profiling -------------------------------------------------------------------

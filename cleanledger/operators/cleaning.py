@@ -409,3 +409,22 @@ FROM customer_orders
 DROP_ORPHAN_LINES_SQL = """
 SELECT * FROM order_lines l WHERE EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = l.order_id)
 """
+
+
+def _fill_report_sql() -> str:
+    from ..sources.tables import SCHEMAS
+    parts = []
+    for table, cols in DEFAULT_FILLS.items():
+        for c in cols:
+            text = isinstance(SCHEMAS[table][c].dataType, T.StringType)
+            miss = sqltext.missing(c) if text else f"{c} IS NULL"
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {miss}) AS missing_before, count(*) FILTER (WHERE false) "
+                         f"AS missing_after, count(*) FILTER (WHERE {miss}) AS filled FROM {table}")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH r AS ({body})\nSELECT * FROM r\nUNION ALL\nSELECT 'TOTAL', NULL, "
+            f"CAST(sum(missing_before) AS BIGINT), CAST(sum(missing_after) AS BIGINT), "
+            f"CAST(sum(filled) AS BIGINT) FROM r")
+
+
+FILL_REPORT_SQL = _fill_report_sql()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import sqltext
 from ..functions.columns import MISSING_TOKENS, is_missing_text, null_safe, strip_ws
 
 
@@ -388,3 +389,178 @@ def validate_intake(items: DataFrame, categories: DataFrame, qty_range: tuple[in
 
 def intake_failure_counts(failures: DataFrame) -> DataFrame:
     return failures.groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
+
+
+_RULE_SQL: tuple[tuple[str, str, str], ...] = (
+    ("customer_orders", "shipped_before_order", "shipped_date < order_date"),
+    ("customer_orders", "required_before_order", "required_date < order_date"),
+    ("customer_orders", "shipped_after_required", "shipped_date > required_date"),
+    ("customer_orders", "negative_freight", "freight < 0"),
+    ("order_lines", "nonpositive_quantity", "quantity <= 0"),
+    ("order_lines", "negative_price", "unit_price < 0"),
+    ("order_lines", "discount_out_of_range", "discount < 0 OR discount > 1"),
+    ("order_lines", "unknown_order",
+     "order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customer_orders p WHERE p.order_id = t.order_id)"),
+    ("catalog_products", "negative_stock", "units_in_stock < 0"),
+    ("catalog_products", "negative_price", "unit_price < 0"),
+    ("catalog_products", "unknown_category",
+     "category_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_categories p WHERE p.category_id = t.category_id)"),
+)
+
+
+def _rule_summary_sql(label: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{label}' AS label, '{t}' AS table_name, '{r}' AS rule, count(*) AS total_rows, "
+        f"count(*) FILTER (WHERE coalesce({cond}, false)) AS invalid_count FROM {t} t"
+        for t, r, cond in _RULE_SQL)
+
+
+RULE_SUMMARY_SQL = _rule_summary_sql("raw")
+VALIDATION_BEFORE_AFTER_SQL = _rule_summary_sql("before") + "\nUNION ALL\n" + _rule_summary_sql("after")
+
+
+def _invalid_records_sql() -> str:
+    from ..sources.tables import SCHEMAS
+    types = {}
+    for t in ("customer_orders", "order_lines", "catalog_products"):
+        for f in SCHEMAS[t].fields:
+            types.setdefault(f.name, f.dataType)
+    sql_type = {"bigint": "BIGINT", "string": "VARCHAR", "date": "DATE", "double": "DOUBLE", "int": "INTEGER",
+                "timestamp_ntz": "TIMESTAMP"}
+    parts = []
+    for t, r, cond in _RULE_SQL:
+        own = {f.name for f in SCHEMAS[t].fields}
+        cols = [c if c in own else f"CAST(NULL AS {sql_type[types[c].simpleString()]}) AS {c}"
+                for c in INVALID_RECORD_COLUMNS[3:]]
+        parts.append(f"SELECT 'raw' AS label, '{t}' AS table_name, '{r}' AS rule, {', '.join(cols)} "
+                     f"FROM {t} t WHERE coalesce({cond}, false)")
+    return "\nUNION ALL\n".join(parts)
+
+
+INVALID_RECORDS_SQL = _invalid_records_sql()
+
+RANGE_CHECKS_SQL = f"""
+WITH cf AS {sqltext.customer_features()},
+c AS (
+  SELECT 'discount_range' AS check_name, count(*) FILTER (WHERE discount < 0 OR discount > 1) AS violations
+  FROM order_lines
+  UNION ALL SELECT 'freight_negative', count(*) FILTER (WHERE freight < 0) FROM customer_orders
+  UNION ALL SELECT 'stock_negative', count(*) FILTER (WHERE units_in_stock < 0) FROM catalog_products
+  UNION ALL SELECT 'on_order_negative', count(*) FILTER (WHERE units_on_order < 0) FROM catalog_products
+  UNION ALL SELECT 'reorder_negative', count(*) FILTER (WHERE reorder_level < 0) FROM catalog_products
+  UNION ALL SELECT 'customer_orders_nonpositive', count(*) FILTER (WHERE total_orders <= 0) FROM cf
+  UNION ALL SELECT 'customer_spend_nonpositive', count(*) FILTER (WHERE total_spend <= 0) FROM cf),
+a AS (SELECT * FROM c UNION ALL SELECT 'ALL', CAST(sum(violations) AS BIGINT) FROM c)
+SELECT check_name, violations, CASE WHEN violations = 0 THEN 'clean' ELSE 'violations' END AS status FROM a
+"""
+
+DATE_SEQUENCE_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT order_id, order_date, required_date, shipped_date,
+         coalesce(shipped_date < order_date, false) AS shipped_before_order,
+         coalesce(required_date < order_date, false) AS required_before_order,
+         coalesce(shipped_date > required_date, false) AS shipped_after_required
+  FROM customer_orders)
+WHERE shipped_before_order OR required_before_order OR shipped_after_required
+"""
+
+FIND_ORPHANS_SQL = """
+SELECT 'order_lines.order_id' AS link, count(*) AS orphan_rows, count(DISTINCT order_id) AS orphan_keys
+FROM order_lines l WHERE order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = l.order_id)
+UNION ALL
+SELECT 'catalog_products.category_id', count(*), count(DISTINCT category_id)
+FROM catalog_products p WHERE category_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM product_categories c WHERE c.category_id = p.category_id)
+"""
+
+
+def _pk_part(table: str, key: tuple[str, ...]) -> str:
+    anynull = " OR ".join(f"{k} IS NULL" for k in key)
+    cols = ", ".join(key)
+    return f"""SELECT '{table}' AS table_name, '{', '.join(key)}' AS key_columns,
+        (SELECT count(*) FROM {table} WHERE {anynull}) AS null_key_rows,
+        (SELECT count(*) FROM (SELECT {cols} FROM {table} WHERE NOT ({anynull}) GROUP BY {cols} HAVING count(*) > 1))
+        AS repeated_keys,
+        (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM {table} WHERE NOT ({anynull})
+         GROUP BY {cols} HAVING count(*) > 1)) AS repeated_key_rows"""
+
+
+PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_pk_part(t, k) for t, k in PRIMARY_KEYS.items())
+
+FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{ct}' AS child_table, '{cc}' AS child_column, '{pt}' AS parent_table, '{pc}' AS parent_column, "
+    f"count(*) AS orphan_rows, count(DISTINCT {cc}) AS orphan_keys FROM {ct} c WHERE {cc} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = c.{cc})"
+    for ct, cc, pt, pc in FOREIGN_KEYS)
+
+
+def _constraint_sql() -> str:
+    from ..sources.tables import SALES_TABLES, SCHEMAS
+    parts = []
+    for t in SALES_TABLES:
+        for f in SCHEMAS[t].fields:
+            if not isinstance(f.dataType, T.StringType):
+                continue
+            lim = LONG_TEXT_LIMITS.get(f.name, DEFAULT_TEXT_LIMIT)
+            nulls = (f"count(*) FILTER (WHERE {sqltext.missing(f.name)})" if f.name in REQUIRED_TEXT
+                     else "count(*) FILTER (WHERE false)")
+            longs = (f"count(*) FILTER (WHERE length({f.name}) > {lim})" if lim is not None
+                     else "count(*) FILTER (WHERE false)")
+            parts.append(f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {nulls} AS null_violations, "
+                         f"{longs} AS length_violations FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_CONSTRAINT_AUDIT_SQL = _constraint_sql()
+
+APPEND_CHECKED_LINES_SQL = """
+WITH c AS (SELECT order_id, product_id, count(*) AS n FROM order_lines
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id, product_id),
+r AS (SELECT l.*, CASE WHEN l.order_id IS NULL OR l.product_id IS NULL THEN 'missing key'
+                       WHEN c.n > 1 THEN 'duplicate key'
+                       WHEN NOT EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = l.order_id)
+                       THEN 'unknown order'
+                       WHEN NOT EXISTS (SELECT 1 FROM catalog_products p WHERE p.product_id = l.product_id)
+                       THEN 'unknown product' END AS reason
+      FROM order_lines l LEFT JOIN c ON c.order_id = l.order_id AND c.product_id = l.product_id)
+SELECT order_id, product_id, unit_price, quantity, discount,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM r
+"""
+
+
+def _intake_sql() -> str:
+    s = {c: sqltext.strip(c) for c in INTAKE_COLUMNS}
+
+    def blank(c):
+        return f"({s[c]} IS NULL OR {s[c]} = '')"
+
+    def iso(c):
+        return (f"CASE WHEN regexp_matches({s[c]}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+                f"THEN try_strptime({s[c]}, '%Y-%m-%d') END")
+
+    rules = [
+        ("serial_format", f"NOT coalesce(regexp_matches({s['product_serial']}, '^[0-9]{{8}}$'), false)"),
+        ("serial_unique", f"{blank('product_serial')} OR (SELECT count(*) FROM intake_sheet i2 WHERE "
+                          f"{sqltext.strip('i2.product_serial')} = {sqltext.strip('o.product_serial')}) > 1"),
+        ("name_present", blank("product_name")),
+        ("category_listed", f"{blank('category')} OR lower({s['category']}) NOT IN (SELECT "
+                            f"lower({sqltext.strip('category_name')}) FROM product_categories "
+                            f"WHERE category_name IS NOT NULL)"),
+        ("row_code", f"NOT coalesce(regexp_matches({s['warehouse_row_code']}, '^[A-Z][0-9]$'), false)"),
+        ("date_valid", f"{iso('production_date')} IS NULL OR {iso('delivery_date')} IS NULL"),
+        ("delivery_order", f"coalesce({iso('delivery_date')} < {iso('production_date')}, false)"),
+        ("quantity_whole", f"NOT coalesce(regexp_matches({s['unit_quantity']}, '^[0-9]+$') AND "
+                           f"TRY_CAST({s['unit_quantity']} AS DECIMAL(38, 0)) BETWEEN 1 AND 10000, false)"),
+        ("price_format", f"NOT coalesce(regexp_matches({s['unit_price']}, '^[0-9]+(\\.[0-9]{{1,2}})?$') AND "
+                         f"TRY_CAST({s['unit_price']} AS DOUBLE) > 0, false)"),
+        ("approval_listed", f"NOT coalesce(lower({s['quality_approval']}) IN ('approved', 'rejected', 'pending'), "
+                            f"false)"),
+    ]
+    cols = ", ".join(INTAKE_COLUMNS)
+    return "\nUNION ALL\n".join(f"SELECT {cols}, '{name}' AS rule FROM intake_sheet o WHERE {cond}"
+                                 for name, cond in rules)
+
+
+VALIDATE_INTAKE_SQL = _intake_sql()

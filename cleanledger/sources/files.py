@@ -117,3 +117,17 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` to ``target``, replacing what was there; return it read back."""
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def approved_items(items: DataFrame) -> DataFrame:
+    """Intake rows approved for stock: quality_approval exactly 'Approved'."""
+    return items.where(F.col("quality_approval") == "Approved")
+
+
+APPROVED_ITEMS_TABLE_SQL = "SELECT * FROM intake_sheet WHERE quality_approval = 'Approved'"
+
+REPLICATE_ORDERS_SQL = """
+SELECT * EXCLUDE (copy_no) FROM (SELECT *, unnest(range(700)) AS copy_no FROM customer_orders)
+"""
+
+WRITE_CLUSTERED_ORDERS_SQL = "SELECT * FROM customer_orders"

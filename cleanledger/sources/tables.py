@@ -164,3 +164,11 @@ def load_raw_dataset(spark: SparkSession, root: str, names: Iterable[str] = ALL_
 def dataset_of(spark: SparkSession, root: str, names: Iterable[str]) -> Mapping[str, DataFrame]:
     """Tables that must all exist (raises on an absent one)."""
     return {n: read_table(spark, root, n) for n in names}
+
+
+LOAD_RAW_DATASET_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count, {len(SCHEMAS[n].fields)} AS column_count FROM {n}"
+    for n in ALL_TABLES)
+
+EXPORT_CLEANED_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in SALES_TABLES)

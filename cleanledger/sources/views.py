@@ -50,3 +50,16 @@ def publish_views(spark: SparkSession, dataset: Mapping[str, DataFrame]) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("view_name", F.col("row_count").cast("bigint").alias("row_count"))
+
+
+def _views_sql() -> str:
+    from .tables import SALES_TABLES
+    parts = [f"SELECT '{t}' AS view_name, count(*) AS row_count FROM {t}" for t in SALES_TABLES]
+    sql_of = {"quantity_discount_correlation": qa.PEARSON_CORRELATION_SQL}
+    for name in VIEWS:
+        sql = sql_of.get(name) or getattr(qa, name.upper() + "_SQL")
+        parts.append(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_VIEWS_SQL = _views_sql()
