@@ -19,11 +19,13 @@ from .columns import col_of, round_half_away
 def attach(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach the columns of a one-row statistics frame to every row.
 
-    The statistics become one scalar subquery: Spark runs the aggregate once
-    and inlines its result, with no join and no shuffle of ``df``.
+    The statistics become one scalar subquery returning a struct: Spark runs
+    the aggregate once and inlines its result, with no join and no shuffle
+    of ``df``. The struct is expanded in a second projection so the
+    subquery appears once in the plan.
     """
     s = stats.select(F.struct(*stats.columns).alias("s")).scalar()
-    return df.select("*", *[s[c].alias(c) for c in stats.columns])
+    return df.select("*", s.alias("__stats")).select(*[F.col(f"`{c}`") for c in df.columns], "__stats.*")
 
 
 def sample_skewness(c: str | Column) -> Column:
@@ -75,7 +77,7 @@ def quantile_columns(c: str | Column, probs: Sequence[float], method: str = "exa
 
 
 def order_statistics(df: DataFrame, col: str, ranks: Sequence[int],
-                     accuracy: int = 1000) -> list[float | None]:
+                     accuracy: int = 1000, n: int | None = None) -> list[float | None]:
     """Exact values at 0-based ascending ranks among the non-NULL values.
 
     Scales to columns with any number of distinct values: an approximate
@@ -87,7 +89,8 @@ def order_statistics(df: DataFrame, col: str, ranks: Sequence[int],
     """
     v = df.select(F.col(col).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v"))
-    n = v.count()
+    if n is None:
+        n = v.count()
     if n == 0 or not ranks:
         return [None] * len(ranks)
     results: dict[int, float] = {}
@@ -194,25 +197,12 @@ def one_way_anova(df: DataFrame, value: str, group: str, label: str) -> DataFram
     )
 
 
-def kth_largest(df: DataFrame, col: str, k: int) -> float | None:
-    """The k-th largest non-NULL value (1-based), found by exact selection."""
-    n = df.where(F.col(col).isNotNull()).count()
+def kth_largest(df: DataFrame, col: str, k: int, n: int | None = None) -> float | None:
+    """The k-th largest non-NULL value (1-based), found by exact selection.
+    ``n``, when known, is the number of non-NULL values."""
+    if n is None:
+        n = df.where(F.col(col).isNotNull()).count()
     if n == 0 or k < 1:
         return None
     k = min(k, n)
-    return order_statistics(df, col, [n - k])[0]
-
-
-def top_percent(df: DataFrame, value: str, pct: float) -> DataFrame:
-    """Rows whose ``value`` is at least the k-th largest, k = ceil(C x pct / 100).
-
-    Ties at the cut are all kept. The cut is found by distributed selection,
-    so no task ever holds more than a bounded slice of the values.
-    """
-    rows = df.where(F.col(value).isNotNull())
-    c = rows.count()
-    if c == 0:
-        return rows.limit(0)
-    k = math.ceil(c * pct / 100.0)
-    cut = kth_largest(rows, value, k)
-    return rows.where(F.col(value) >= F.lit(cut))
+    return order_statistics(df, col, [n - k], n=n)[0]

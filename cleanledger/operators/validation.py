@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions import sqltext
 from ..functions.columns import MISSING_TOKENS, is_missing_text, null_safe, strip_ws
+from ..functions.stats import attach
 
 
 @dataclass(frozen=True)
@@ -236,8 +237,7 @@ def primary_key_audit(dataset: Mapping[str, DataFrame], keys: Mapping[str, Seque
 
 def attach_one(a: DataFrame, b: DataFrame) -> DataFrame:
     """Side by side columns of two one-row frames."""
-    s = b.select(F.struct(*b.columns).alias("s")).scalar()
-    return a.select("*", *[s[c].alias(c) for c in b.columns])
+    return attach(a, b)
 
 
 # The declared relationships: (child table, child column, parent table, parent column).

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import sqltext
 from ..functions.columns import DECIMAL_PATTERN, is_blank, line_value, round_half_away, strip_ws
 from ..functions.stats import kth_largest
+from ..session import checkpoint_root
 from .analytics import unique_by, unique_orders
 
 SHIP_FIELDS = (("ship_name", "company_name"), ("ship_address", "address"), ("ship_city", "city"),
@@ -201,15 +202,20 @@ def customer_frequency_tiers(lines: DataFrame, orders: DataFrame, customers: Dat
 def top_percent(df: DataFrame, value: str, pct: float = 10) -> DataFrame:
     """Rows whose value is at least the k-th largest, k = ceil(C x pct / 100); ties kept.
 
-    The cut comes from exact distributed selection, never from sorting every
-    row into one task.
+    The values are checkpointed once to the session's checkpoint folder, so
+    the selection passes read them instead of recomputing them; the cut comes
+    from exact distributed selection, never from sorting every row into one
+    task.
     """
     rows = df.where(F.col(value).isNotNull())
-    c = rows.count()
+    checkpoint_root(rows.sparkSession)
+    stored = rows.checkpoint()
+    c = stored.count()
     if c == 0:
-        return rows.limit(0)
-    cut = kth_largest(rows, value, math.ceil(c * pct / 100.0))
-    return rows.where(F.col(value) >= F.lit(cut))
+        return stored.limit(0)
+    cut = kth_largest(stored, value, math.ceil(c * pct / 100.0), n=c)
+    return stored.where(F.col(value) >= F.lit(cut))
+
 
 
 def top_percent_by_spend(lines: DataFrame, orders: DataFrame, customers: DataFrame, pct: float = 10) -> DataFrame:

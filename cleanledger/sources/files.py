@@ -49,7 +49,7 @@ def read_back_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("quote", '"')
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path))
+            .option("ignoreTrailingWhiteSpace", False).option("nullValue", None).csv(path))
 
 
 def export_dataset_csv(spark: SparkSession, dataset: Mapping[str, DataFrame], folder: str) -> DataFrame:
