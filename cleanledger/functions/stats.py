@@ -164,26 +164,22 @@ def one_way_anova(df: DataFrame, value: str, group: str, label: str) -> DataFram
     """One-way analysis of variance of ``value`` across ``group``.
 
     One shuffle on the group key (partially aggregated map-side, so a hot
-    group costs nothing extra), then a global aggregate over the k group
-    rows. SSW is the pooled within-group sum of squares, SST = SSB + SSW.
+    group costs nothing extra), then one global aggregate over the k group
+    rows: SSB = sum(n_g mean_g^2) - (sum(n_g mean_g))^2 / N, SSW is the pooled
+    within-group sum of squares, SST = SSB + SSW. The input is read once.
     """
     rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+    x = F.col(value).cast("double")
     groups = rows.groupBy(group).agg(
-        F.count(F.lit(1)).cast("double").alias("n_g"),
-        F.avg(F.col(value).cast("double")).alias("mean_g"),
-        F.var_pop(F.col(value).cast("double")).alias("var_g"),
-    )
-    totals = groups.agg(
-        F.sum("n_g").alias("N"),
-        F.count(F.lit(1)).cast("double").alias("k"),
-        (F.sum(F.col("n_g") * F.col("mean_g")) / F.sum("n_g")).alias("m"),
-    )
-    parts = attach(groups, totals).agg(
-        F.first("N").alias("N"), F.first("k").alias("k"),
-        F.sum(F.col("n_g") * (F.col("mean_g") - F.col("m")) ** 2).alias("ssb"),
-        F.sum(F.col("n_g") * F.col("var_g")).alias("ssw"),
-    )
-    ssb, ssw = F.col("ssb"), F.col("ssw")
+        F.count(F.lit(1)).cast("double").alias("n_g"), F.avg(x).alias("mean_g"), F.var_pop(x).alias("var_g"))
+    parts = groups.agg(
+        F.sum("n_g").alias("N"), F.count(F.lit(1)).cast("double").alias("k"),
+        F.sum(F.col("n_g") * F.col("mean_g")).alias("s1"),
+        F.sum(F.col("n_g") * F.col("mean_g") * F.col("mean_g")).alias("s2"),
+        F.sum(F.col("n_g") * F.col("var_g")).alias("ssw"))
+    raw_ssb = F.col("s2") - F.col("s1") * F.col("s1") / F.col("N")
+    ssb = F.when(raw_ssb < 0, F.lit(0.0)).otherwise(raw_ssb)
+    ssw = F.col("ssw")
     sst = ssb + ssw
     eta = F.sqrt(F.try_divide(ssb, sst))
     f_stat = F.try_divide(F.try_divide(ssb, F.col("k") - 1), F.try_divide(ssw, F.col("N") - F.col("k")))

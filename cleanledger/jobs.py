@@ -19,7 +19,7 @@ from .plans import analytics as qa
 from .plans import kpis as kp
 from .plans import preparation as prep
 from .plans import reports as rp
-from .session import new_output_dir
+from .session import checkpoint_root, new_output_dir
 from .sources import files, views
 from .sources import tables as tbl
 from .sources.tables import read_table
@@ -339,8 +339,9 @@ def discounted_price(spark: SparkSession, root: str) -> DataFrame:
 
 def _outlier_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     lines, orders, products = _t(spark, root, "order_lines", "customer_orders", "catalog_products")
+    checkpoint_root(spark)
     return {"order_lines": lines, "customer_orders": orders, "catalog_products": products,
-            "customer_features": fe.customer_features(orders, lines)}
+            "customer_features": fe.customer_features(orders, lines).checkpoint()}
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
