@@ -72,11 +72,16 @@ def replicate_rows(df: DataFrame, factors: Sequence[int] = (10, 10, 7)) -> DataF
     """Every row repeated prod(factors) times unchanged (keys are not renumbered).
 
     A row-local generator: each input row emits its copies where it sits, so
-    nothing is joined or shuffled and the work splits like the input.
+    nothing is joined. When the input has fewer splits than the cluster has
+    cores (one small file, say), it is first spread round-robin over them:
+    that shuffle moves 1/n of the output and lets every core generate.
     """
     n = 1
     for f in factors:
         n *= f
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     return df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("__copy")).drop("__copy")
 
 
