@@ -352,6 +352,10 @@ def approx_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
     return out.approx_outlier_fences(_outlier_dataset(spark, root))
 
 
+def exact_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
+    return out.exact_outlier_fences(_outlier_dataset(spark, root))
+
+
 def zscore_outliers(spark: SparkSession, root: str) -> DataFrame:
     return out.zscore_outliers(_outlier_dataset(spark, root))
 
@@ -558,3 +562,33 @@ def retention_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def employee_sales(spark: SparkSession, root: str) -> DataFrame:
     return kp.employee_sales(*_t(spark, root, "order_lines", "customer_orders", "staff"))
+
+
+# ---- report steps of the cleaning and validation jobs ------------------------------
+
+def delivery_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return fe.delivery_status_counts(read_table(spark, root, "customer_orders"))
+
+
+def imputation_report(spark: SparkSession, root: str) -> DataFrame:
+    return cl.imputation_report(cl.drop_nonpositive(read_table(spark, root, "order_lines")))
+
+
+def date_parse_report(spark: SparkSession, root: str) -> DataFrame:
+    return cl.date_parse_report(read_table(spark, root, "staff"), ["birth_date", "hire_date"])
+
+
+def date_repair_report(spark: SparkSession, root: str) -> DataFrame:
+    return cl.date_repair_report(read_table(spark, root, "customer_orders"))
+
+
+def removed_nonpositive_lines(spark: SparkSession, root: str) -> DataFrame:
+    return cl.nonpositive_rows(read_table(spark, root, "order_lines"))
+
+
+def intake_failure_counts(spark: SparkSession, root: str) -> DataFrame:
+    return val.intake_failure_counts(val.validate_intake(*_t(spark, root, "intake_sheet", "product_categories")))
+
+
+def kpi_overview(spark: SparkSession, root: str) -> DataFrame:
+    return kp.kpi_overview(*_t(spark, root, "order_lines", "customer_orders"))

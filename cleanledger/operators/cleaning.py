@@ -428,3 +428,14 @@ def _fill_report_sql() -> str:
 
 
 FILL_REPORT_SQL = _fill_report_sql()
+
+DATE_REPAIR_REPORT_SQL = """
+SELECT 'shipped_date' AS column_name, count(*) FILTER (WHERE shipped_date < order_date) AS nullified
+FROM customer_orders
+UNION ALL
+SELECT 'required_date', count(*) FILTER (WHERE required_date < order_date) FROM customer_orders
+"""
+
+REMOVED_NONPOSITIVE_LINES_SQL = """
+SELECT * FROM order_lines WHERE coalesce(unit_price <= 0, false) OR coalesce(quantity <= 0, false)
+"""

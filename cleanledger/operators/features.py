@@ -249,3 +249,7 @@ FROM catalog_products
 """
 
 DISCOUNTED_PRICE_SQL = "SELECT product_name, round_even(unit_price * 0.8, 0) AS discounted_price FROM catalog_products"
+
+DELIVERY_STATUS_COUNTS_SQL = f"""
+SELECT delivery_status, count(*) AS orders FROM ({DELIVERY_FEATURES_SQL}) GROUP BY delivery_status
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions import sqltext
 from ..functions.columns import round_half_away
+from ..functions import stats
 from ..functions.stats import attach, quantile_columns
 
 # The columns examined for outliers, as (table, column).
@@ -58,12 +59,25 @@ def _x(c: str):
 
 
 def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact") -> DataFrame:
-    """One row: q1, q3, iqr, lower and upper fence per column (prefix ``c__``)."""
-    aggs = []
-    for c in cols:
-        q1, q3 = quantile_columns(_x(c), [0.25, 0.75], method)
-        aggs += [q1.alias(f"{c}__q1"), q3.alias(f"{c}__q3")]
-    q = df.agg(*aggs)
+    """One row: q1, q3, iqr, lower and upper fence per column (prefix ``c__``).
+
+    ``method``: "exact" (Spark's percentile, memory follows distinct values),
+    "approx" (sketch, bounded memory) or "select" (exact for any number of
+    distinct values: sketch brackets, then counts; runs a few small jobs).
+    """
+    if method == "select":
+        spark = df.sparkSession
+        vals = []
+        for c in cols:
+            q1, q3 = stats.select_quantiles(df, c, [0.25, 0.75])
+            vals += [F.lit(q1).cast("double").alias(f"{c}__q1"), F.lit(q3).cast("double").alias(f"{c}__q3")]
+        q = spark.range(1).select(*vals)
+    else:
+        aggs = []
+        for c in cols:
+            q1, q3 = quantile_columns(_x(c), [0.25, 0.75], method)
+            aggs += [q1.alias(f"{c}__q1"), q3.alias(f"{c}__q3")]
+        q = df.agg(*aggs)
     extra = []
     for c in cols:
         iqr = F.col(f"{c}__q3") - F.col(f"{c}__q1")
@@ -102,6 +116,13 @@ def approx_outlier_fences(dataset: Mapping[str, DataFrame], targets: Sequence[tu
     return iqr_outliers(dataset, targets, k, method="approx")
 
 
+def exact_outlier_fences(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
+                         k: float = 1.5) -> DataFrame:
+    """As ``iqr_outliers``, with exact quartiles found by distributed selection, so
+    no task holds every distinct value of a high-cardinality column."""
+    return iqr_outliers(dataset, targets, k, method="select")
+
+
 def zscore_table(df: DataFrame, table: str, cols: Sequence[str], z: float = 3.0) -> DataFrame:
     stats = df.agg(*[a for c in cols for a in (F.avg(_x(c)).alias(f"{c}__mean"),
                                                F.stddev_samp(_x(c)).alias(f"{c}__std"),
@@ -339,6 +360,7 @@ def _z_part(table: str, col: str) -> str:
 
 
 IQR_OUTLIERS_SQL = _WITH_CF + "\nUNION ALL\n".join(_iqr_part(t, c) for t, c in TARGETS)
+EXACT_OUTLIER_FENCES_SQL = IQR_OUTLIERS_SQL
 
 
 ZSCORE_OUTLIERS_SQL = (_WITH_CF + "SELECT table_name, column_name, mean, std, outlier_count FROM ("

@@ -564,3 +564,5 @@ def _intake_sql() -> str:
 
 
 VALIDATE_INTAKE_SQL = _intake_sql()
+
+INTAKE_FAILURE_COUNTS_SQL = f"SELECT rule, count(*) AS failures FROM ({VALIDATE_INTAKE_SQL}) GROUP BY rule"
