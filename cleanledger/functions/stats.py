@@ -76,6 +76,34 @@ def quantile_columns(c: str | Column, probs: Sequence[float], method: str = "exa
     raise ValueError(f"unknown quantile method {method!r}")
 
 
+# Above this many distinct values (HyperLogLog estimate) a global exact quantile
+# is found by distributed selection instead of one task's value counters.
+MAX_EXACT_DISTINCT = 1_000_000
+
+
+def quantile_row(df: DataFrame, specs: dict[str, Sequence[float]], method: str = "auto",
+                 max_distinct: int = MAX_EXACT_DISTINCT) -> DataFrame:
+    """One row holding ``{column}__q{i}`` for each column and probability.
+
+    ``method``: "exact" (Spark's percentile), "approx" (sketch), "select"
+    (exact by distributed selection) or "auto": exact for columns whose
+    estimated distinct count is at most ``max_distinct``, selection above it.
+    "auto" and "select" run small jobs when called; the others stay lazy.
+    """
+    cols = list(specs)
+    if method == "auto":
+        est = df.agg(*[F.approx_count_distinct(c).alias(f"__d{i}") for i, c in enumerate(cols)]).first()
+        chosen = {c: "select" if (est[f"__d{i}"] or 0) > max_distinct else "exact" for i, c in enumerate(cols)}
+    else:
+        chosen = {c: method for c in cols}
+    lazy = [q.alias(f"{c}__q{i}") for c in cols if chosen[c] != "select"
+            for i, q in enumerate(quantile_columns(c, specs[c], chosen[c]))]
+    literal = [F.lit(v).cast("double").alias(f"{c}__q{i}") for c in cols if chosen[c] == "select"
+               for i, v in enumerate(select_quantiles(df, c, specs[c]))]
+    row = df.agg(*lazy).select("*", *literal) if lazy else df.sparkSession.range(1).select(*literal)
+    return row.select(*[f"{c}__q{i}" for c in cols for i in range(len(specs[c]))])
+
+
 def order_statistics(df: DataFrame, col: str, ranks: Sequence[int],
                      accuracy: int = 1000, n: int | None = None) -> list[float | None]:
     """Exact values at 0-based ascending ranks among the non-NULL values.

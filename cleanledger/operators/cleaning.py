@@ -19,7 +19,7 @@ from ..functions.columns import (
     NUMBER_PATTERN, lpad_short, normalize_spaces, null_safe,
     parse_date, strip_ws, text_number, title_case,
 )
-from ..functions.stats import attach, quantile_columns, sample_skewness
+from ..functions.stats import attach, quantile_row, sample_skewness
 from ..sources.tables import nullify_tokens
 
 __all__ = [
@@ -187,10 +187,11 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def _imputation_stats(df: DataFrame, cols: Sequence[str], method: str) -> DataFrame:
     aggs = []
     for c in cols:
-        (median,) = quantile_columns(c, [0.5], method)
         aggs += [sample_skewness(c).alias(f"{c}__skew"), F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
-                 median.alias(f"{c}__median"), F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")]
-    return df.agg(*aggs)
+                 F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")]
+    medians = quantile_row(df, {c: [0.5] for c in cols}, method).select(
+        *[F.col(f"{c}__q0").alias(f"{c}__median") for c in cols])
+    return attach(df.agg(*aggs), medians)
 
 
 def _fill_value(c: str, integer: bool) -> Column:
@@ -199,7 +200,7 @@ def _fill_value(c: str, integer: bool) -> Column:
 
 
 def impute_by_skew(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity"),
-                   integer_cols: Sequence[str] = ("quantity",), method: str = "exact") -> DataFrame:
+                   integer_cols: Sequence[str] = ("quantity",), method: str = "auto") -> DataFrame:
     """Fill NULLs with the median when |sample skewness| > 1, else the mean.
 
     Integer columns get the fill value truncated toward zero.
@@ -217,7 +218,7 @@ def impute_by_skew(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity
 
 
 def imputation_report(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity"),
-                      integer_cols: Sequence[str] = ("quantity",), method: str = "exact") -> DataFrame:
+                      integer_cols: Sequence[str] = ("quantity",), method: str = "auto") -> DataFrame:
     """Per column: skewness, method chosen, fill value and number of values filled."""
     stats = _imputation_stats(df, cols, method)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__skew").alias("skewness"),

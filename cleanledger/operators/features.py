@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import sqltext
 from ..functions.columns import line_value as line_value_expr
 from ..functions.columns import round_half_away
-from ..functions.stats import attach, quantile_columns
+from ..functions.stats import attach, quantile_row
 
 
 def calendar_features(orders: DataFrame, date: str = "order_date") -> DataFrame:
@@ -85,7 +85,7 @@ def customer_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def quantile_bins(df: DataFrame, col: str, labels: Sequence[str] = ("Low", "Medium", "High"),
-                  out: str = "price_category", places: int = 9, method: str = "exact") -> DataFrame:
+                  out: str = "price_category", places: int = 9, method: str = "auto") -> DataFrame:
     """Label rows by equal-frequency bins of ``col`` (edges interpolated).
 
     Edges and values are rounded to ``places`` before comparing, so a value
@@ -93,9 +93,8 @@ def quantile_bins(df: DataFrame, col: str, labels: Sequence[str] = ("Low", "Medi
     repeated edges the lowest fitting label wins.
     """
     k = len(labels)
-    edges = quantile_columns(col, [i / k for i in range(1, k)], method)
-    stats = df.agg(*[e.alias(f"__e{i}") for i, e in enumerate(edges)])
-    joined = attach(df, stats)
+    edges = quantile_row(df, {col: [i / k for i in range(1, k)]}, method)
+    joined = attach(df, edges.select(*[F.col(f"{col}__q{i}").alias(f"__e{i}") for i in range(k - 1)]))
     v = F.round(F.col(col).cast("double"), places)
     label = F.lit(labels[-1])
     for i in reversed(range(k - 1)):
@@ -139,7 +138,7 @@ def label_discontinued(products: DataFrame) -> DataFrame:
         .select("product_id", "discontinued", "status")
 
 
-def popularity_class(products: DataFrame, lines: DataFrame, method: str = "exact") -> DataFrame:
+def popularity_class(products: DataFrame, lines: DataFrame, method: str = "auto") -> DataFrame:
     """Classes A (most popular) to D from quantity sold per unit of reorder level.
 
     ratio = sold / max(reorder_level, 1); classes split at the quartiles of
@@ -152,8 +151,8 @@ def popularity_class(products: DataFrame, lines: DataFrame, method: str = "exact
                  "reorder_level")
     p = p.withColumn("ratio", F.col("sold").cast("double")
                      / F.greatest(F.coalesce(F.col("reorder_level"), F.lit(1)), F.lit(1)).cast("double"))
-    q1, q2, q3 = quantile_columns("ratio", [0.25, 0.5, 0.75], method)
-    joined = attach(p, p.agg(q1.alias("__q1"), q2.alias("__q2"), q3.alias("__q3")))
+    q = quantile_row(p, {"ratio": [0.25, 0.5, 0.75]}, method)
+    joined = attach(p, q.select(*[F.col(f"ratio__q{i}").alias(f"__q{i + 1}") for i in range(3)]))
     r = F.col("ratio")
     cls = (F.when(r > F.col("__q3"), "A").when(r > F.col("__q2"), "B").when(r > F.col("__q1"), "C")
            .otherwise("D"))

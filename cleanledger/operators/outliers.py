@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions import sqltext
 from ..functions.columns import round_half_away
 from ..functions import stats
-from ..functions.stats import attach, quantile_columns
+from ..functions.stats import attach
 
 # The columns examined for outliers, as (table, column).
 TARGETS: tuple[tuple[str, str], ...] = (
@@ -58,26 +58,15 @@ def _x(c: str):
     return F.col(c).cast("double")
 
 
-def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact") -> DataFrame:
+def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "auto") -> DataFrame:
     """One row: q1, q3, iqr, lower and upper fence per column (prefix ``c__``).
 
-    ``method``: "exact" (Spark's percentile, memory follows distinct values),
-    "approx" (sketch, bounded memory) or "select" (exact for any number of
-    distinct values: sketch brackets, then counts; runs a few small jobs).
+    ``method`` as ``stats.quantile_row``: "auto" keeps exact quartiles at any
+    cardinality (value counters when distinct values are few, distributed
+    selection otherwise); "approx" uses the sketch.
     """
-    if method == "select":
-        spark = df.sparkSession
-        vals = []
-        for c in cols:
-            q1, q3 = stats.select_quantiles(df, c, [0.25, 0.75])
-            vals += [F.lit(q1).cast("double").alias(f"{c}__q1"), F.lit(q3).cast("double").alias(f"{c}__q3")]
-        q = spark.range(1).select(*vals)
-    else:
-        aggs = []
-        for c in cols:
-            q1, q3 = quantile_columns(_x(c), [0.25, 0.75], method)
-            aggs += [q1.alias(f"{c}__q1"), q3.alias(f"{c}__q3")]
-        q = df.agg(*aggs)
+    q = stats.quantile_row(df, {c: [0.25, 0.75] for c in cols}, method).select(
+        *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__q1"), F.col(f"{c}__q1").alias(f"{c}__q3"))])
     extra = []
     for c in cols:
         iqr = F.col(f"{c}__q3") - F.col(f"{c}__q1")
@@ -90,7 +79,7 @@ def _outside(c: str):
     return (_x(c) < F.col(f"{c}__lower")) | (_x(c) > F.col(f"{c}__upper"))
 
 
-def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5, method: str = "exact") -> DataFrame:
+def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5, method: str = "auto") -> DataFrame:
     f = fences(df, cols, k, method)
     counted = attach(df.select(*cols), f).agg(
         *[F.first(F.col(f"{c}__{s}")).alias(f"{c}__{s}") for c in cols for s in ("q1", "q3", "iqr", "lower", "upper")],
@@ -102,7 +91,7 @@ def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5, me
 
 
 def iqr_outliers(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
-                 k: float = 1.5, method: str = "exact") -> DataFrame:
+                 k: float = 1.5, method: str = "auto") -> DataFrame:
     """Quartiles, IQR, fences at k x IQR and the count strictly outside, per target."""
     return _union([iqr_table(dataset[t], t, cols, k, method) for t, cols in _by_table(targets).items()
                    if t in dataset])
@@ -146,7 +135,7 @@ def zscore_outliers(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[st
 
 
 def compare_outlier_methods(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
-                            k: float = 1.5, z: float = 3.0, method: str = "exact") -> DataFrame:
+                            k: float = 1.5, z: float = 3.0, method: str = "auto") -> DataFrame:
     iqr = iqr_outliers(dataset, targets, k, method).select("table_name", "column_name",
                                                              F.col("outlier_count").alias("iqr_count"))
     zs = _union([zscore_table(dataset[t], t, cols, z) for t, cols in _by_table(targets).items() if t in dataset])
@@ -156,10 +145,10 @@ def compare_outlier_methods(dataset: Mapping[str, DataFrame], targets: Sequence[
 
 
 def winsorize(df: DataFrame, col: str = "freight", lo: float = 0.05, hi: float = 0.95,
-              out: str = "freight_capped", method: str = "exact") -> DataFrame:
+              out: str = "freight_capped", method: str = "auto") -> DataFrame:
     """Clip to the lo and hi quantiles; NULL stays NULL."""
-    p_lo, p_hi = quantile_columns(_x(col), [lo, hi], method)
-    joined = attach(df, df.agg(p_lo.alias("__lo"), p_hi.alias("__hi")))
+    q = stats.quantile_row(df, {col: [lo, hi]}, method)
+    joined = attach(df, q.select(F.col(f"{col}__q0").alias("__lo"), F.col(f"{col}__q1").alias("__hi")))
     x = F.col(col)
     capped = (F.when(x < F.col("__lo"), F.col("__lo")).when(x > F.col("__hi"), F.col("__hi"))
               .otherwise(x.cast("double")))
@@ -169,7 +158,7 @@ def winsorize(df: DataFrame, col: str = "freight", lo: float = 0.05, hi: float =
 def tail_outliers(dataset: Mapping[str, DataFrame],
                   specs: Sequence[tuple[str, str, str]] = (("order_lines", "quantity", "upper"),
                                                            ("catalog_products", "unit_price", "both")),
-                  k: float = 1.5, method: str = "exact") -> DataFrame:
+                  k: float = 1.5, method: str = "auto") -> DataFrame:
     """Fences and separate low and high counts; the low count only for side 'both'."""
     parts = []
     for table, col, side in specs:
@@ -204,7 +193,7 @@ def extreme_values(df: DataFrame, col: str = "freight", n: int = 10) -> DataFram
 
 
 def outlier_impact(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
-                   k: float = 1.5, method: str = "exact") -> DataFrame:
+                   k: float = 1.5, method: str = "auto") -> DataFrame:
     """Mean and sample deviation before and after keeping values within the fences."""
     parts = []
     for t, cols in _by_table(targets).items():
@@ -229,7 +218,7 @@ def outlier_impact(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str
     return _union(parts)
 
 
-def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact",
+def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "auto",
                   suffix: str = "_is_outlier") -> DataFrame:
     """Adds one boolean per column: strictly outside its fences (NULL gives false). Keeps every row."""
     j = attach(df, fences(df, cols, k, method))
@@ -238,7 +227,7 @@ def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: st
 
 def outlier_flag_summary(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = FLAG_TARGETS,
                          requested: Sequence[tuple[str, str]] = (), k: float = 1.5,
-                         method: str = "exact") -> DataFrame:
+                         method: str = "auto") -> DataFrame:
     """Per flagged column: fences, count and percent of non-NULL values, and the decision."""
     spark = next(iter(dataset.values())).sparkSession
     wanted = list(targets) + [t for t in requested if t not in targets]
@@ -296,7 +285,7 @@ def histogram(df: DataFrame, col: str, bins: int = 25) -> DataFrame:
         F.coalesce(F.col("count"), F.lit(0)).alias("count"))
 
 
-def freight_histogram(orders: DataFrame, bins: int = 25, method: str = "exact") -> DataFrame:
+def freight_histogram(orders: DataFrame, bins: int = 25, method: str = "auto") -> DataFrame:
     before = histogram(orders, "freight", bins).select(F.lit("before").alias("stage"), "*")
     after = histogram(winsorize(orders, "freight", method=method), "freight_capped", bins) \
         .select(F.lit("after").alias("stage"), "*")
@@ -304,18 +293,17 @@ def freight_histogram(orders: DataFrame, bins: int = 25, method: str = "exact")
 
 
 def box_summary(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = BOX_TARGETS,
-                method: str = "exact") -> DataFrame:
+                method: str = "auto") -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and the count beyond them."""
     parts = []
     for t, cols in _by_table(targets).items():
         if t not in dataset:
             continue
         df = dataset[t]
-        aggs = []
-        for c in cols:
-            q1, med, q3 = quantile_columns(_x(c), [0.25, 0.5, 0.75], method)
-            aggs += [q1.alias(f"{c}__q1"), med.alias(f"{c}__med"), q3.alias(f"{c}__q3")]
-        q = df.agg(*aggs).select("*", *[x for c in cols for x in (
+        q = stats.quantile_row(df, {c: [0.25, 0.5, 0.75] for c in cols}, method).select(
+            *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__q1"), F.col(f"{c}__q1").alias(f"{c}__med"),
+                                        F.col(f"{c}__q2").alias(f"{c}__q3"))])
+        q = q.select("*", *[x for c in cols for x in (
             (F.col(f"{c}__q1") - 1.5 * (F.col(f"{c}__q3") - F.col(f"{c}__q1"))).alias(f"{c}__lower"),
             (F.col(f"{c}__q3") + 1.5 * (F.col(f"{c}__q3") - F.col(f"{c}__q1"))).alias(f"{c}__upper"))])
         j = attach(df.select(*cols), q)

@@ -301,3 +301,31 @@ def test_schema_types_declared(spark):
     from cleanledger.sources.tables import conform_schema
     out = conform_schema(df, T.StructType([T.StructField("n", T.IntegerType())]))
     assert [r[0] for r in out.collect()] == [6, None, 7]
+
+
+def test_quantile_row_switches_to_selection(spark):
+    vals = _skewed_values(9, 2000)
+    df = _col(spark, vals)
+    want = np.percentile(np.array(vals), [25, 75])
+    for limit in (10, 10_000_000):
+        row = stats.quantile_row(df, {"x": [0.25, 0.75]}, "auto", max_distinct=limit).first()
+        assert math.isclose(row["x__q0"], want[0]) and math.isclose(row["x__q1"], want[1])
+
+
+def test_clean_dataset_repairs_what_it_promises(spark, tmp_path):
+    from cleanledger.plans import preparation
+    from cleanledger.sources.tables import SALES_TABLES, read_table
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = {n: read_table(spark, root, n) for n in SALES_TABLES}
+    out = preparation.clean_dataset(spark, raw, str(tmp_path / "prep"))
+    after = {(r["table_name"], r["rule"]): r["invalid_count"]
+             for r in out["rule_summary"].where(F.col("label") == "after").collect()}
+    for rule in [("order_lines", "nonpositive_quantity"), ("order_lines", "discount_out_of_range"),
+                 ("order_lines", "unknown_order"), ("catalog_products", "negative_stock"),
+                 ("catalog_products", "unknown_category"), ("customer_orders", "negative_freight"),
+                 ("customer_orders", "shipped_before_order"), ("customer_orders", "required_before_order")]:
+        assert after[rule] == 0, rule
+    lines = out["order_lines"]
+    assert lines.where(F.col("unit_price").isNull() | F.col("quantity").isNull()).count() == 0
+    assert out["customer_accounts"].count() <= raw["customer_accounts"].count()
+    assert "photo" not in out["staff"].columns and "picture" not in out["product_categories"].columns
