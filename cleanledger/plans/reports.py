@@ -12,7 +12,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sqltext
@@ -121,16 +121,23 @@ def order_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def invoice_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, order: int | None = None) -> DataFrame:
     """Invoice rows: each line with its order, the customer's phone, line total,
-    freight and order total. The order total is a window sum over the order's
-    lines, which reuses the partitioning of the order join."""
+    freight and order total.
+
+    The order total is a per-order aggregate (combined map-side) joined to the
+    one-row-per-order side before that side meets the lines, so the only wide
+    step over the lines is one equi-join on order_id. Unlike a window over
+    order_id, that join can be split by AQE when one order holds a large share
+    of all lines."""
     o = unique_orders(orders.select("order_id", "order_date", "customer_code", "freight"))
     ls = lines
     if order is not None:
         o = o.where(F.col("order_id") == F.lit(order))
         ls = ls.where(F.col("order_id") == F.lit(order))
     phone = preferred_accounts(customers).select("customer_code", "phone")
+    totals = ls.groupBy("order_id").agg(F.sum(line_value()).alias("__lines_total"))
+    o = o.join(totals, "order_id", "left")
     j = ls.join(o, "order_id").join(phone, "customer_code", "left")
-    total = F.sum(line_value()).over(Window.partitionBy("order_id"))
+    total = F.col("__lines_total")
     return j.select("order_id", "order_date", "customer_code", "phone", "product_id", "quantity", "unit_price",
                     "discount", line_value().alias("line_total"), "freight",
                     (F.coalesce(total, F.lit(0.0)) + F.coalesce(F.col("freight"), F.lit(0.0))).alias("order_total"))

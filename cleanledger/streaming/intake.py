@@ -82,11 +82,16 @@ def checked_orders(stream: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def start_order_intake(spark: SparkSession, landing: str, accounts: DataFrame, out_dir: str,
                        checkpoint: str, available_now: bool = True,
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the intake stream over ``landing``.
 
     Accepted rows go to ``out_dir/accepted``, rejected rows with their reason
     to ``out_dir/quarantine``.
+
+    ``state_partitions`` sets how many partitions hold the seen-key state
+    (default: the session's ``spark.sql.shuffle.partitions``). Spark fixes
+    this number in the checkpoint on the first start, so size it for the
+    stream's expected key count; a restart keeps the recorded value.
     """
     stream = (spark.readStream.schema(ORDER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
@@ -104,7 +109,14 @@ def start_order_intake(spark: SparkSession, landing: str, accounts: DataFrame, o
 
     writer = decided.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def intake_results(spark: SparkSession, out_dir: str) -> DataFrame:
