@@ -329,3 +329,34 @@ def test_clean_dataset_repairs_what_it_promises(spark, tmp_path):
     assert lines.where(F.col("unit_price").isNull() | F.col("quantity").isNull()).count() == 0
     assert out["customer_accounts"].count() <= raw["customer_accounts"].count()
     assert "photo" not in out["staff"].columns and "picture" not in out["product_categories"].columns
+
+
+def test_invoice_totals_with_one_hot_order(spark):
+    # Made-up lines: order 1 holds a third of all lines; some lines have NULL
+    # prices or no known order.
+    rnd = random.Random(7)
+    lines = []
+    for i in range(300):
+        oid = 1 if i % 3 == 0 else rnd.choice([2, 3, 4, 5, None])
+        price = None if i % 17 == 0 else round(rnd.uniform(1, 50), 2)
+        lines.append((oid, i, price, rnd.randint(1, 9), rnd.choice([0.0, 0.05, 0.25])))
+    ldf = spark.createDataFrame(lines, "order_id bigint, product_id bigint, unit_price double, "
+                                       "quantity int, discount double")
+    orders = [(o, dt.date(2021, 1, o), "C" + str(o % 2), None if o == 5 else 3.5 * o) for o in (1, 2, 3, 5)]
+    odf = spark.createDataFrame(orders, "order_id bigint, order_date date, customer_code string, freight double")
+    cdf = spark.createDataFrame([("C0", "Zeta", "x", "y", "111"), ("C1", "Alpha", "x", "y", "222")],
+                                "customer_code string, company_name string, address string, city string, phone string")
+    got = reports.invoice_lines(ldf, odf, cdf)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    freight = {o: f for o, _, _, f in orders}
+    totals: dict = {}
+    for oid, _, p, q, d in lines:
+        if oid in freight and p is not None:
+            totals[oid] = totals.get(oid, 0.0) + p * q * (1 - d)
+    expected = Counter()
+    for oid, pid, p, q, d in lines:
+        if oid in freight:
+            expected[(oid, pid, round(totals.get(oid, 0.0) + (freight[oid] or 0.0), 6))] += 1
+    rows = got.select("order_id", "product_id", "order_total").collect()
+    assert Counter((r[0], r[1], round(r[2], 6)) for r in rows) == expected
