@@ -8,7 +8,7 @@ and no unpartitioned window is needed.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,19 +81,43 @@ def quantile_columns(c: str | Column, probs: Sequence[float], method: str = "exa
 MAX_EXACT_DISTINCT = 1_000_000
 
 
-def quantile_row(df: DataFrame, specs: dict[str, Sequence[float]], method: str = "auto",
+def choose_quantile_methods(parts: Sequence[tuple[DataFrame, Sequence[str]]],
+                            max_distinct: int = MAX_EXACT_DISTINCT) -> list[dict[str, str]]:
+    """For each (DataFrame, columns) pair, "exact" or "select" per column.
+
+    One job estimates every column's distinct count (HyperLogLog sketches,
+    combined map-side); the driver receives one small row per column.
+    """
+    rows = []
+    for i, (df, cols) in enumerate(parts):
+        est = df.agg(*[F.approx_count_distinct(c).alias(f"__d{j}") for j, c in enumerate(cols)])
+        rows.append(est.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("part"), F.lit(j).alias("col"), F.col(f"__d{j}").cast("long").alias("d"))
+            for j in range(len(cols))]))))
+    union = rows[0]
+    for r in rows[1:]:
+        union = union.unionByName(r)
+    est = {(r["part"], r["col"]): r["d"] for r in union.collect()}
+    return [{c: "select" if (est.get((i, j)) or 0) > max_distinct else "exact" for j, c in enumerate(cols)}
+            for i, (_, cols) in enumerate(parts)]
+
+
+def quantile_row(df: DataFrame, specs: dict[str, Sequence[float]], method: str | Mapping[str, str] = "auto",
                  max_distinct: int = MAX_EXACT_DISTINCT) -> DataFrame:
     """One row holding ``{column}__q{i}`` for each column and probability.
 
     ``method``: "exact" (Spark's percentile), "approx" (sketch), "select"
     (exact by distributed selection) or "auto": exact for columns whose
     estimated distinct count is at most ``max_distinct``, selection above it.
-    "auto" and "select" run small jobs when called; the others stay lazy.
+    A mapping gives the method per column (as ``choose_quantile_methods``
+    returns). "auto" and "select" run small jobs when called; the others
+    stay lazy.
     """
     cols = list(specs)
-    if method == "auto":
-        est = df.agg(*[F.approx_count_distinct(c).alias(f"__d{i}") for i, c in enumerate(cols)]).first()
-        chosen = {c: "select" if (est[f"__d{i}"] or 0) > max_distinct else "exact" for i, c in enumerate(cols)}
+    if isinstance(method, Mapping):
+        chosen = {c: method[c] for c in cols}
+    elif method == "auto":
+        chosen = choose_quantile_methods([(df, cols)], max_distinct)[0]
     else:
         chosen = {c: method for c in cols}
     lazy = [q.alias(f"{c}__q{i}") for c in cols if chosen[c] != "select"

@@ -58,7 +58,8 @@ def _x(c: str):
     return F.col(c).cast("double")
 
 
-def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "auto") -> DataFrame:
+def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5,
+           method: str | Mapping[str, str] = "auto") -> DataFrame:
     """One row: q1, q3, iqr, lower and upper fence per column (prefix ``c__``).
 
     ``method`` as ``stats.quantile_row``: "auto" keeps exact quartiles at any
@@ -79,7 +80,8 @@ def _outside(c: str):
     return (_x(c) < F.col(f"{c}__lower")) | (_x(c) > F.col(f"{c}__upper"))
 
 
-def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5, method: str = "auto") -> DataFrame:
+def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5,
+              method: str | Mapping[str, str] = "auto") -> DataFrame:
     f = fences(df, cols, k, method)
     counted = attach(df.select(*cols), f).agg(
         *[F.first(F.col(f"{c}__{s}")).alias(f"{c}__{s}") for c in cols for s in ("q1", "q3", "iqr", "lower", "upper")],
@@ -93,8 +95,16 @@ def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5, me
 def iqr_outliers(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
                  k: float = 1.5, method: str = "auto") -> DataFrame:
     """Quartiles, IQR, fences at k x IQR and the count strictly outside, per target."""
-    return _union([iqr_table(dataset[t], t, cols, k, method) for t, cols in _by_table(targets).items()
-                   if t in dataset])
+    groups = [(t, cols) for t, cols in _by_table(targets).items() if t in dataset]
+    methods = _methods(dataset, groups, method)
+    return _union([iqr_table(dataset[t], t, cols, k, m) for (t, cols), m in zip(groups, methods)])
+
+
+def _methods(dataset: Mapping[str, DataFrame], groups: list[tuple[str, list[str]]], method: str) -> list:
+    """The quantile method per table group; for "auto", chosen for every group in one job."""
+    if method != "auto":
+        return [method] * len(groups)
+    return stats.choose_quantile_methods([(dataset[t], cols) for t, cols in groups])
 
 
 def approx_outlier_fences(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
@@ -296,11 +306,10 @@ def box_summary(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, s
                 method: str = "auto") -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and the count beyond them."""
     parts = []
-    for t, cols in _by_table(targets).items():
-        if t not in dataset:
-            continue
+    groups = [(t, cols) for t, cols in _by_table(targets).items() if t in dataset]
+    for (t, cols), m in zip(groups, _methods(dataset, groups, method)):
         df = dataset[t]
-        q = stats.quantile_row(df, {c: [0.25, 0.5, 0.75] for c in cols}, method).select(
+        q = stats.quantile_row(df, {c: [0.25, 0.5, 0.75] for c in cols}, m).select(
             *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__q1"), F.col(f"{c}__q1").alias(f"{c}__med"),
                                         F.col(f"{c}__q2").alias(f"{c}__q3"))])
         q = q.select("*", *[x for c in cols for x in (

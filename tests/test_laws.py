@@ -312,6 +312,18 @@ def test_quantile_row_switches_to_selection(spark):
         assert math.isclose(row["x__q0"], want[0]) and math.isclose(row["x__q1"], want[1])
 
 
+def test_quantile_methods_chosen_per_column_in_one_job(spark):
+    many = spark.range(500).select((F.col("id") * 7 % 499).cast("double").alias("a"),
+                                   (F.col("id") % 3).cast("double").alias("b"))
+    few = spark.range(40).select((F.col("id") % 2).cast("double").alias("c"))
+    got = stats.choose_quantile_methods([(many, ["a", "b"]), (few, ["c"])], max_distinct=100)
+    assert got == [{"a": "select", "b": "exact"}, {"c": "exact"}]
+    row = stats.quantile_row(many, {"a": [0.25, 0.75], "b": [0.5]}, got[0]).first()
+    want_a = np.percentile(np.array([i * 7 % 499 for i in range(500)], dtype=float), [25, 75])
+    assert math.isclose(row["a__q0"], want_a[0]) and math.isclose(row["a__q1"], want_a[1])
+    assert row["b__q0"] == 1.0
+
+
 def test_clean_dataset_repairs_what_it_promises(spark, tmp_path):
     from cleanledger.plans import preparation
     from cleanledger.sources.tables import SALES_TABLES, read_table
