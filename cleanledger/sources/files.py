@@ -1,7 +1,9 @@
 """Writers: CSV export, replicated and clustered order tables, replaced tables.
 
 Every writer targets a folder the caller names; none of them ever writes
-over a folder it reads from.
+over a folder it reads from. A table is replaced only if this process made
+its folder: the first write to a folder fails if anything is already there,
+so no folder that came from elsewhere is ever emptied.
 """
 
 from __future__ import annotations
@@ -26,6 +28,21 @@ def input_paths(df: DataFrame) -> list[str]:
         return []
 
 
+# Table folders written by this process; only these may be replaced.
+_MADE_HERE: set[str] = set()
+
+
+def _write_replacing(df: DataFrame, target: str) -> None:
+    """Write ``df`` as Parquet to ``target``, replacing it only when this
+    process wrote it before; a folder found in place is never overwritten."""
+    key = os.path.abspath(target.replace("file:", "")) if "://" not in target else target
+    if key in _MADE_HERE:
+        df.write.mode("overwrite").parquet(target)
+    else:
+        df.write.mode("errorifexists").parquet(target)
+        _MADE_HERE.add(key)
+
+
 def drop_binary(df: DataFrame) -> DataFrame:
     return df.drop(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.BinaryType)])
 
@@ -87,9 +104,10 @@ def replicate_rows(df: DataFrame, factors: Sequence[int] = (10, 10, 7)) -> DataF
 
 def create_and_append(df: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` by an empty table with ``df``'s schema, append ``df``,
-    and return the table as read back."""
+    and return the table as read back. ``target`` must be new or a folder this
+    process wrote."""
     spark = df.sparkSession
-    df.limit(0).write.mode("overwrite").parquet(target)
+    _write_replacing(df.limit(0), target)
     df.write.mode("append").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
@@ -119,8 +137,9 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: i
 
 
 def replace_table(df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` to ``target``, replacing what was there; return it read back."""
-    df.write.mode("overwrite").parquet(target)
+    """Write ``df`` to ``target``, replacing an earlier write of this process;
+    return it read back. A folder this process did not write is never replaced."""
+    _write_replacing(df, target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 

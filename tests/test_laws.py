@@ -372,3 +372,18 @@ def test_invoice_totals_with_one_hot_order(spark):
             expected[(oid, pid, round(totals.get(oid, 0.0) + (freight[oid] or 0.0), 6))] += 1
     rows = got.select("order_id", "product_id", "order_total").collect()
     assert Counter((r[0], r[1], round(r[2], 6)) for r in rows) == expected
+
+
+def test_replace_only_folders_this_process_wrote(spark, tmp_path):
+    a = spark.createDataFrame([(1,), (2,)], "x int")
+    b = spark.createDataFrame([(3,)], "x int")
+    target = str(tmp_path / "t")
+    assert sorted(r.x for r in files.replace_table(a, target).collect()) == [1, 2]
+    assert [r.x for r in files.replace_table(b, target).collect()] == [3]
+    assert sorted(r.x for r in files.create_and_append(a, target).collect()) == [1, 2]
+    found = tmp_path / "found"
+    found.mkdir()
+    (found / "keep.txt").write_text("not written by the library")
+    with pytest.raises(Exception):
+        files.replace_table(a, str(found))
+    assert (found / "keep.txt").read_text() == "not written by the library"
