@@ -10,14 +10,15 @@ is accepted once or quarantined with a reason:
 
 Seen order ids live in Spark's checkpointed state store, keyed and
 partitioned by order_id (``applyInPandasWithState``), so a restart resumes
-exactly where the last committed micro-batch ended. Each micro-batch is
-written into its own ``batch_id=N`` folder, replaced if the batch is
-replayed, so output rows are neither lost nor repeated.
+exactly where the last committed micro-batch ended. Decided rows go to
+Spark's Parquet file sink, partitioned by status; the sink's commit log
+lists only the files of committed micro-batches, and readers of the folder
+see only those, so output rows are neither lost nor repeated and nothing
+is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,8 +86,8 @@ def start_order_intake(spark: SparkSession, landing: str, accounts: DataFrame, o
                        files_per_batch: int = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the intake stream over ``landing``.
 
-    Accepted rows go to ``out_dir/accepted``, rejected rows with their reason
-    to ``out_dir/quarantine``.
+    Rows go to ``out_dir`` with their status and reason: accepted rows under
+    ``status=accepted``, rejected rows under ``status=rejected``.
 
     ``state_partitions`` sets how many partitions hold the seen-key state
     (default: the session's ``spark.sql.shuffle.partitions``). Spark fixes
@@ -96,18 +97,8 @@ def start_order_intake(spark: SparkSession, landing: str, accounts: DataFrame, o
     stream = (spark.readStream.schema(ORDER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
     decided = checked_orders(stream, accounts)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            acc = batch.where(F.col("status") == "accepted").drop("status", "reason")
-            rej = batch.where(F.col("status") == "rejected")
-            acc.write.mode("overwrite").parquet(os.path.join(out_dir, "accepted", f"batch_id={batch_id}"))
-            rej.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
-
-    writer = decided.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = (decided.writeStream.format("parquet").partitionBy("status").outputMode("append")
+              .option("path", out_dir).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     if state_partitions is None:
         return writer.start()
@@ -120,11 +111,5 @@ def start_order_intake(spark: SparkSession, landing: str, accounts: DataFrame, o
 
 
 def intake_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every processed row with status and reason, from both output tables."""
-    acc_path, rej_path = os.path.join(out_dir, "accepted"), os.path.join(out_dir, "quarantine")
-    acc_schema = T.StructType(ORDER_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    rej_schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    acc = spark.read.schema(acc_schema).parquet(acc_path).drop("batch_id") \
-        .withColumn("status", F.lit("accepted")).withColumn("reason", F.lit(None).cast("string"))
-    rej = spark.read.schema(rej_schema).parquet(rej_path).drop("batch_id")
-    return acc.unionByName(rej)
+    """Every processed row with status and reason, as committed by the stream."""
+    return spark.read.schema(RESULT_SCHEMA).parquet(out_dir).select(*[f.name for f in RESULT_SCHEMA.fields])
