@@ -140,6 +140,10 @@ WITH o AS (SELECT DISTINCT order_id, order_date, shipped_date FROM customer_orde
 SELECT count(*) AS shipped_orders, avg(date_diff('day', order_date, shipped_date)) AS average_processing_days FROM o
 """
 
+KPI_OVERVIEW_SQL = f"""
+SELECT * FROM ({TOTAL_SALES_SQL}) t, ({ON_TIME_RATE_SQL}) r, ({AVERAGE_PROCESSING_DAYS_SQL}) p
+"""
+
 FREIGHT_RATIO_SQL = f"""
 WITH o AS (SELECT DISTINCT order_id, freight FROM customer_orders)
 SELECT o.order_id, l.revenue, o.freight, o.freight / NULLIF(l.revenue, 0) AS freight_ratio

@@ -387,3 +387,45 @@ def test_replace_only_folders_this_process_wrote(spark, tmp_path):
     with pytest.raises(Exception):
         files.replace_table(a, str(found))
     assert (found / "keep.txt").read_text() == "not written by the library"
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_date_parse_report_counts_what_standardizing_nulls(spark, where):
+    from cleanledger import jobs
+    from cleanledger.sources.tables import read_table
+    root = os.path.join(os.environ["TEST_DATA_DIR"], where)
+    raw = read_table(spark, root, "staff").select("employee_id", "birth_date", "hire_date").collect()
+    parsed = jobs.standardize_staff_dates(spark, root).select("employee_id", "birth_date", "hire_date").collect()
+    assert len(raw) == len(parsed)
+    lost = {c: sum(r[c] is None for r in parsed) - sum(r[c] is None for r in raw) for c in ("birth_date", "hire_date")}
+    got = {r.column_name: r.nullified for r in jobs.date_parse_report(spark, root).collect()}
+    assert got == lost
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_imputation_report_describes_the_fill(spark, where):
+    from cleanledger import jobs
+    from cleanledger.sources.tables import read_table
+    root = os.path.join(os.environ["TEST_DATA_DIR"], where)
+    kept = cleaning.drop_nonpositive(read_table(spark, root, "order_lines"))
+    before = kept.select("unit_price", "quantity").collect()
+    filled = jobs.impute_by_skew(spark, root).select("unit_price", "quantity").collect()
+    report = {r.column_name: r for r in jobs.imputation_report(spark, root).collect()}
+    for c in ("unit_price", "quantity"):
+        vals = np.array([r[c] for r in before if r[c] is not None], dtype=float)
+        n = len(vals)
+        m2 = ((vals - vals.mean()) ** 2).mean()
+        g1 = ((vals - vals.mean()) ** 3).mean() / m2 ** 1.5 if m2 > 0 else 0.0
+        skew = g1 * math.sqrt(n * (n - 1)) / (n - 2)
+        rep = report[c]
+        assert rep.skewness == pytest.approx(skew, rel=1e-9, abs=1e-12)
+        assert rep.method == ("median" if abs(skew) > 1 else "mean")
+        want = float(np.median(vals)) if abs(skew) > 1 else float(vals.mean())
+        if c == "quantity":
+            want = float(math.trunc(want))
+        assert rep.fill_value == pytest.approx(want, rel=1e-12)
+        assert rep.filled_count == sum(1 for r in before if r[c] is None)
+        assert sum(1 for r in filled if r[c] is None) == 0
+        filled_values = Counter(r[c] for r in filled) - Counter(r[c] for r in before if r[c] is not None)
+        assert sum(filled_values.values()) == rep.filled_count
+        assert all(v == pytest.approx(rep.fill_value) for v in filled_values)
