@@ -429,3 +429,15 @@ def test_imputation_report_describes_the_fill(spark, where):
         filled_values = Counter(r[c] for r in filled) - Counter(r[c] for r in before if r[c] is not None)
         assert sum(filled_values.values()) == rep.filled_count
         assert all(v == pytest.approx(rep.fill_value) for v in filled_values)
+
+
+def test_scale_conf_sizes_partitions():
+    from cleanledger.session import scale_conf
+    mib = 1024 * 1024
+    assert scale_conf(10 * mib)["spark.sql.shuffle.partitions"] == "8"
+    assert scale_conf(1024 * 256 * mib)["spark.sql.shuffle.partitions"] == "1024"
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    conf = scale_conf(10 * 1024 ** 3, partition_bytes=128 * mib)
+    assert conf["spark.sql.shuffle.partitions"] == "80"
+    assert conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(128 * mib)
+    assert conf["spark.sql.files.maxPartitionBytes"] == str(128 * mib)
