@@ -53,5 +53,5 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.R
         if rest is not None and rest.num_rows > 1 and (out := work(rest)) is not None:
             yield out
 
-    keyed = rows.withColumn("group_id", F.xxhash64(*keys)).drop(*keys)
+    keyed = rows.withColumn("group_id", F.xxhash64(*keys))
     return keyed.repartition("group_id").sortWithinPartitions("group_id").mapInArrow(run, schema)
