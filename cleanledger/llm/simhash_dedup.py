@@ -25,6 +25,7 @@ from xxhash import xxh64_intdigest
 from ..sources.tables import table_path
 from .graph import components
 from .staging import staged
+from .text import with_row_key
 from .tiles import map_groups, tiled
 
 SHINGLE = 3
@@ -125,6 +126,17 @@ def link_fingerprints(fps: DataFrame, radius: int, tree_size: int = TREE_SIZE) -
                       _search(radius), "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """group_fp, root (the same for all fingerprints of a group) and component_id (the
+    smallest doc_id of the group) for every distinct fp of ``prints`` (doc_id, fp)."""
+    distinct = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    stars = components(link_fingerprints(distinct.select("fp"), radius))
+    rooted = (distinct.join(stars, F.col("fp") == F.col("node"), "left")
+              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return staged(rooted.join(lowest, "root").select(F.col("fp").alias("group_fp"), "root", "component_id"), "groups")
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """doc_id, fp (the fingerprint as a long) and component_id, the smallest doc_id of the
     document's group, for every row of ``docs`` (doc_id, text).
@@ -134,15 +146,27 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int =
     one group. A group whose ids are all NULL has a NULL component_id.
     """
     prints = staged(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
-    distinct = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    stars = components(link_fingerprints(distinct.select("fp"), radius))
-    rooted = (distinct.join(stars, F.col("fp") == F.col("node"), "left")
-              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = staged(rooted.join(lowest, "root").select(F.col("fp").alias("group_fp"), "component_id"), "groups")
+    groups = fingerprint_groups(prints, radius)
     return prints.join(groups, F.col("fp") == F.col("group_fp")).select("doc_id", "fp", "component_id")
 
 
+def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """The row of ``docs`` (doc_id, text and any other columns) with the smallest doc_id of
+    each near-duplicate group. NULL is the smallest id; among equal ids the text decides,
+    and of rows repeated in both one stays."""
+    prints = staged(with_row_key(docs).select("row_id", "row_text_hash", "doc_id",
+                                              fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
+    groups = fingerprint_groups(prints, radius)
+    kept = (prints.join(groups, F.col("fp") == F.col("group_fp")).groupBy("root", "row_id", "row_text_hash")
+            .agg(F.count(F.lit(1)).alias("times"))
+            .groupBy("root").agg(F.min(F.struct("row_id", "row_text_hash", "times")).alias("first"))
+            .select("first.*"))
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", F.lit(-(2 ** 63))).alias("row_id"),
+                       F.xxhash64("text").alias("row_text_hash")).join(staged(kept, "kept"), ["row_id", "row_text_hash"])
+    once = rows.where("times = 1").unionAll(rows.where("times > 1").dropDuplicates(["row_id", "row_text_hash"]))
+    return once.select("doc.*")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint (hexadecimal) and near-duplicate group of every document of ``documents``."""
     out = group_near_duplicates(spark.read.parquet(table_path(folder, "documents")))
