@@ -36,8 +36,8 @@ from .text import text_chunks, words_of
 
 CAPACITY = 2048
 SEPARATOR = 0
-# Words whose ids a worker keeps; text repeats its frequent words early on.
-KNOWN_WORDS = 400_000
+# Words whose ids a worker keeps, at about 200 bytes each.
+KNOWN_WORDS = 1_500_000
 
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, "
                 "task int, nth long")

@@ -29,6 +29,8 @@ SEED = 17
 RANKED_ROWS = 1000
 # The dynamic programme runs over this many lengths, spread over those that fit.
 KNAPSACK_LENGTHS = 256
+# Budget it is given; what is above goes to the longest documents first.
+KNAPSACK_WORDS = 100_000
 
 
 def word_targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS,
@@ -78,12 +80,10 @@ def choose_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.n
     total = int((lengths * counts).sum())
     taken = (counts * (budget / total)).astype(np.int64) if total else np.zeros_like(counts)
     rest = budget - int((lengths * taken).sum())
-    keep = 2 * int(lengths[0]) if len(lengths) else 0
     for i in range(len(lengths) - 1, -1, -1):
-        more = min(int(counts[i] - taken[i]), max(0, rest - keep) // int(lengths[i]))
-        if rest > 8 * lengths[i] and more > 0:
-            taken[i] += more
-            rest -= more * int(lengths[i])
+        more = min(int(counts[i] - taken[i]), max(0, rest - KNAPSACK_WORDS) // int(lengths[i]))
+        taken[i] += more
+        rest -= more * int(lengths[i])
     open_ = np.flatnonzero((lengths <= rest) & (taken < counts))
     if len(open_):
         some = open_[np.unique(np.linspace(0, len(open_) - 1, KNAPSACK_LENGTHS).astype(int))]
