@@ -369,7 +369,8 @@ def winsorize_freight(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tail_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return out.tail_outliers(_outlier_dataset(spark, root))
+    lines, products = _t(spark, root, "order_lines", "catalog_products")
+    return out.tail_outliers({"order_lines": lines, "catalog_products": products})
 
 
 def extreme_values(spark: SparkSession, root: str) -> DataFrame:
@@ -592,3 +593,56 @@ def intake_failure_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_overview(spark: SparkSession, root: str) -> DataFrame:
     return kp.kpi_overview(*_t(spark, root, "order_lines", "customer_orders"))
+
+
+# ---- what cleaning and validation found --------------------------------------------
+
+def unlisted_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories without a description whose name the description list lacks."""
+    cats = read_table(spark, root, "product_categories").drop("picture")
+    return cl.unmatched_lookup_keys(cats, "description", "category_name", prep.CATEGORY_DESCRIPTIONS)
+
+
+def removed_customer_count(spark: SparkSession, root: str) -> DataFrame:
+    """Customer accounts before and after de-duplication, and how many went."""
+    before = read_table(spark, root, "customer_accounts").agg(F.count(F.lit(1)).alias("rows_before"))
+    after = dedupe_customers(spark, root).agg(F.count(F.lit(1)).alias("rows_after"))
+    return before.crossJoin(after).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+
+
+def drop_staff_photos(spark: SparkSession, root: str) -> DataFrame:
+    return cl.drop_columns(read_table(spark, root, "staff"), ["photo"])
+
+
+def standardize_staff_territory_codes(spark: SparkSession, root: str) -> DataFrame:
+    return cl.standardize_codes(read_table(spark, root, "staff_territories"), "territory_id")
+
+
+def repair_negative_freight(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with negative freight made positive."""
+    return cl.repair_negatives(read_table(spark, root, "customer_orders"), absolute=("freight",))
+
+
+def drop_orphan_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose category exists."""
+    return cl.drop_orphans(*_t(spark, root, "catalog_products", "product_categories"), "category_id")
+
+
+def removed_orphan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines without an order and products without a category: rows removed per table."""
+    lines, products = _t(spark, root, "order_lines", "catalog_products")
+    parts = [kept.agg((total - F.count(F.lit(1))).alias("rows_removed")).select(F.lit(name).alias("table_name"), "rows_removed")
+             for name, kept, total in (
+                 ("order_lines", drop_orphan_lines(spark, root), F.lit(lines.count())),
+                 ("catalog_products", drop_orphan_products(spark, root), F.lit(products.count())))]
+    return parts[0].unionByName(parts[1])
+
+
+def date_sequence_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders failing each date-order test."""
+    return val.date_sequence_counts(read_table(spark, root, "customer_orders"))
+
+
+def orphan_line_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A few order lines whose order does not exist."""
+    return val.orphan_sample(*_t(spark, root, "order_lines", "customer_orders"), "order_id")

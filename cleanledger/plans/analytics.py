@@ -23,7 +23,7 @@ from ..functions.stats import attach, one_way_anova
 AMERICAS = ("Argentina", "Brazil", "Canada", "Mexico", "USA", "Venezuela")
 
 # Hire dates are typed by hand; these are the layouts the productivity views accept.
-HIRE_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd", "MM/dd/yyyy",
+HIRE_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd '00:00:00'", "yyyy/MM/dd", "MM/dd/yyyy",
                      "dd.MM.yyyy", "d MMM yyyy")
 
 ORDER_COLUMNS = ("order_id", "customer_code", "order_date", "freight", "ship_city",
@@ -195,7 +195,7 @@ def employee_productivity(staff: DataFrame, orders: DataFrame,
 
 _HIRE_DATE_SQL = """coalesce(
     try_strptime(trim(hire_date), '%Y-%m-%d'),
-    try_strptime(trim(hire_date), '%Y-%m-%d %H:%M:%S'),
+    try_strptime(trim(hire_date), '%Y-%m-%d 00:00:00'),
     try_strptime(trim(hire_date), '%Y/%m/%d'),
     try_strptime(trim(hire_date), '%m/%d/%Y'),
     try_strptime(trim(hire_date), '%d.%m.%Y'),

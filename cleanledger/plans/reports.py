@@ -60,8 +60,8 @@ def _per_order_value(lines: DataFrame) -> DataFrame:
 def revenue_by_country(lines: DataFrame, orders: DataFrame, start: dt.date = dt.date(2023, 1, 1),
                        end: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
     """Net line revenue per ship country for orders dated in [start, end]."""
-    o = unique_orders(orders.select("order_id", "order_date", "ship_country")) \
-        .where(F.col("order_date").between(F.lit(start), F.lit(end)))
+    o = (orders.where(F.col("order_date").between(F.lit(start), F.lit(end)))
+         .select("order_id", "ship_country").distinct())
     per = lines.groupBy("order_id").agg(F.sum(line_value()).alias("v"), F.count(F.lit(1)).alias("n"))
     return per.join(o, "order_id").groupBy("ship_country").agg(F.sum("v").alias("revenue"))
 

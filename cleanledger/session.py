@@ -20,17 +20,17 @@ RECOMMENDED_CONF = {
 
 
 def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
-               min_partitions: int = 8, max_partitions: int = 100_000) -> dict[str, str]:
+               min_partitions: int = 8) -> dict[str, str]:
     """Settings that size partitions for about ``input_bytes`` of table data.
 
     AQE merges small shuffle partitions at run time but cannot split an
     oversized one (outside skewed joins), so the initial shuffle partition
     count must be large enough for the biggest shuffle: one partition per
-    ``partition_bytes`` of input, within the given bounds. Scan splits and
+    ``partition_bytes`` of input, and no fewer than ``min_partitions``. Scan splits and
     AQE's merge target use the same size, so a task reads and reduces about
     ``partition_bytes`` either way.
     """
-    n = max(min_partitions, min(max_partitions, math.ceil(input_bytes / partition_bytes)))
+    n = max(min_partitions, math.ceil(input_bytes / partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(n),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

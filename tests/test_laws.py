@@ -436,7 +436,7 @@ def test_scale_conf_sizes_partitions():
     mib = 1024 * 1024
     assert scale_conf(10 * mib)["spark.sql.shuffle.partitions"] == "8"
     assert scale_conf(1024 * 256 * mib)["spark.sql.shuffle.partitions"] == "1024"
-    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "409600"
     conf = scale_conf(10 * 1024 ** 3, partition_bytes=128 * mib)
     assert conf["spark.sql.shuffle.partitions"] == "80"
     assert conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(128 * mib)
