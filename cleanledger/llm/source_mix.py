@@ -104,7 +104,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     added = ["size", "source_size", "target", "copies", "taken"]
     rows = docs.drop(*added).withColumn("size", word_count(F.col("text"))).withColumn(
         "draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 1))
-    lengths = staged(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "document-lengths")
+    sized = staged(rows.select("source", "size", "draw"), "document-sizes")
+    lengths = staged(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "document-lengths")
     sizes = {r[0]: int(r[1]) for r in lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n"))).collect()}
     targets = word_targets(sizes, weights, most)
 
@@ -127,7 +128,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     partly = plan.where("extra > 0 and extra < n").select(
         F.col("source").alias("of_source"), F.col("size").alias("of_size"), "extra",
         F.ceil(F.col("n") / RANKED_ROWS).cast("long").alias("ranges"))
-    drawn = (rows.select("source", "size", "draw")
+    drawn = (sized
              .join(partly, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size")))
              .withColumn("range", F.floor(F.col("draw") / F.lit(2.0 ** 63) * F.col("ranges"))))
     group = ["source", "size"]
