@@ -67,8 +67,16 @@ def nullify_text(c: str | Column, tokens: Sequence[str] = MISSING_TOKENS) -> Col
 
 
 def round_half_away(c: str | Column, places: int = 0) -> Column:
-    """Round a double of any size to ``places`` decimals, halves away from zero."""
-    return F.round(col_of(c).cast("double"), places)
+    """Round a double to ``places`` decimals, halves away from zero.
+
+    Works on the binary value (x * 10^p, then round), the way most SQL
+    engines and C's ``round`` do, so 1.005 becomes 1.0 and 0.125 becomes 0.13.
+    From 2^52 on, a scaled double has no fraction left to round and stays as it is.
+    """
+    x = col_of(c).cast("double")
+    scale = float(10 ** places)
+    scaled = F.abs(x) * F.lit(scale)
+    return F.when(scaled < float(2 ** 52), F.signum(x) * F.floor(scaled + F.lit(0.5)) / F.lit(scale)).otherwise(x)
 
 
 def line_value(price: str | Column = "unit_price", qty: str | Column = "quantity",

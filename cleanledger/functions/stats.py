@@ -1,16 +1,20 @@
 """Statistics shared by profiling, outlier, feature and analytics operators.
 
 Global statistics are computed as one-row aggregates and attached to the rows
-as a scalar subquery ("stats join"), so no value is collected to the driver
-and no unpartitioned window is needed.
+as a scalar subquery ("stats join"), so no unpartitioned window is needed.
+Exact quantiles are the exception: they take a few counting passes when
+called, each of which sends the driver one row per wanted rank.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import col_of, round_half_away
@@ -50,187 +54,165 @@ def sample_excess_kurtosis(c: str | Column) -> Column:
             .otherwise(corrected))
 
 
-def exact_quantiles(c: str | Column, probs: Sequence[float]) -> list[Column]:
-    """Linearly interpolated quantiles (position p x (n - 1)), one Column each.
-
-    Spark's ``percentile`` keeps one counter per distinct value, so memory
-    follows the column's cardinality, not its row count.
-    """
-    arr = F.percentile(col_of(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
-    return [arr[i] for i in range(len(probs))]
+def number(c: str | Column) -> Column:
+    """The column as double, NaN read as missing."""
+    return F.nanvl(col_of(c).cast("double"), F.lit(None).cast("double"))
 
 
 def approx_quantiles(c: str | Column, probs: Sequence[float], accuracy: int = 10000) -> list[Column]:
     """Quantiles from Spark's streaming sketch: each is a value of the column
     whose rank is within n / accuracy of the exact rank."""
-    arr = F.percentile_approx(col_of(c).cast("double"),
-                              F.array(*[F.lit(float(p)) for p in probs]), accuracy)
+    arr = F.percentile_approx(number(c), F.array(*[F.lit(float(p)) for p in probs]), accuracy)
     return [arr[i] for i in range(len(probs))]
 
 
-def quantile_columns(c: str | Column, probs: Sequence[float], method: str = "exact") -> list[Column]:
-    if method == "exact":
-        return exact_quantiles(c, probs)
-    if method == "approx":
-        return approx_quantiles(c, probs)
-    raise ValueError(f"unknown quantile method {method!r}")
+# Slices per value range and counting pass of the exact selection.
+SLICES = 1 << 14
+LARGEST = sys.float_info.max
+
+
+@dataclass
+class _Range:
+    """Values of one column between ``lo`` and ``hi`` that hold wanted ranks;
+    ``below`` values of the column are smaller than ``lo``."""
+    part: int
+    col: str
+    lo: float
+    hi: float
+    below: int
+    ranks: list[int]
+
+    def slice_of(self, v: Column) -> Column:
+        """Number of the slice ``v`` falls in, rising with ``v``. Both ends have slices of
+        their own, so every pass narrows the range, whatever the spacing of the values."""
+        lo, hi = max(self.lo, -LARGEST) / 4, min(self.hi, LARGEST) / 4
+        inner = F.floor((v / 4 - lo) / (hi - lo) * SLICES) if hi > lo else F.lit(0).cast("long")
+        return F.when(v == self.lo, -1).when(v == self.hi, SLICES + 1).otherwise(inner)
+
+
+def _narrowed(parts: Sequence[DataFrame], ranges: list[_Range]) -> list[_Range]:
+    """One counting pass: the slice that holds each wanted rank, as a new range."""
+    placed = []
+    for part in sorted({r.part for r in ranges}):
+        cells = []
+        for col in sorted({r.col for r in ranges if r.part == part}):
+            v, cell = number(col), F.lit(None)
+            for i, r in enumerate(ranges):
+                if (r.part, r.col) == (part, col):
+                    cell = F.when(v.between(r.lo, r.hi), F.struct(F.lit(i).alias("range"), r.slice_of(v).alias("slice"),
+                                                                  v.alias("v"))).otherwise(cell)
+            cells.append(cell)
+        placed.append(parts[part].select(F.explode(F.array(*cells)).alias("c")).where("c IS NOT NULL").select("c.*"))
+    counts = reduce(DataFrame.unionAll, placed).groupBy("range", "slice").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    upto = F.sum("n").over(Window.partitionBy("range").orderBy("slice"))
+    wanted = F.array(*[F.array(*[F.lit(k - r.below).cast("long") for k in r.ranks]) for r in ranges])
+    here = F.filter(wanted[F.col("range")], lambda k: (k >= F.col("upto") - F.col("n")) & (k < F.col("upto")))
+    found = counts.withColumn("upto", upto).withColumn("ranks", here).where(F.size("ranks") > 0).collect()
+    return [_Range(r.part, r.col, f["lo"], f["hi"], r.below + f["upto"] - f["n"], [k + r.below for k in f["ranks"]])
+            for f in found for r in [ranges[f["range"]]]]
+
+
+def select_ranks(parts: Sequence[tuple[DataFrame, Mapping[str, Callable[[int], Iterable[int]]]]]
+                 ) -> list[dict[str, tuple[int, dict[int, float]]]]:
+    """Exact values at wanted ranks of many columns of many tables, in shared passes.
+
+    Each part names, per column, the 0-based ascending ranks wanted of its n
+    values (NULL and NaN left out). The result holds n and the value per rank.
+    The first pass finds counts and extremes; each further one counts the
+    values of equal slices of every open range and keeps the slices that hold
+    a wanted rank, until each holds a single value. A task holds at most
+    SLICES + 2 counters per range, and the driver receives at most one row
+    per wanted rank and pass, whatever the size of the table.
+    """
+    frames = [df for df, _ in parts]
+    extremes = []
+    for i, (df, specs) in enumerate(parts):
+        row = df.agg(*[f(number(c)).alias(f"{name}{j}") for j, c in enumerate(specs)
+                       for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))])
+        extremes.append(row.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("part"), F.lit(c).alias("col"), F.col(f"n{j}").alias("n"),
+                     F.col(f"lo{j}").alias("lo"), F.col(f"hi{j}").alias("hi")) for j, c in enumerate(specs)]))))
+    out: list[dict[str, tuple[int, dict[int, float]]]] = [{} for _ in parts]
+    ranges = []
+    for e in reduce(DataFrame.unionAll, extremes).collect():
+        out[e["part"]][e["col"]] = (e["n"], {})
+        ranks = sorted(set(parts[e["part"]][1][e["col"]](e["n"]))) if e["n"] else []
+        if ranks:
+            ranges.append(_Range(e["part"], e["col"], e["lo"], e["hi"], 0, ranks))
+    while ranges:
+        for r in ranges:
+            if r.lo == r.hi:
+                out[r.part][r.col][1].update(dict.fromkeys(r.ranks, r.lo))
+        ranges = [r for r in ranges if r.lo != r.hi]
+        if ranges:
+            ranges = _narrowed(frames, ranges)
+    return out
 
 
-# Above this many distinct values (HyperLogLog estimate) a global exact quantile
-# is found by distributed selection instead of one task's value counters.
-MAX_EXACT_DISTINCT = 1_000_000
+def _neighbours(probs: Sequence[float]) -> Callable[[int], set[int]]:
+    return lambda n: {min(math.floor(p * (n - 1)) + k, n - 1) for p in probs for k in (0, 1)}
 
 
-def choose_quantile_methods(parts: Sequence[tuple[DataFrame, Sequence[str]]],
-                            max_distinct: int = MAX_EXACT_DISTINCT) -> list[dict[str, str]]:
-    """For each (DataFrame, columns) pair, "exact" or "select" per column.
+def _interpolated(n: int, values: Mapping[int, float], p: float) -> float | None:
+    if not n:
+        return None
+    at = p * (n - 1)
+    low = math.floor(at)
+    a, b = values[low], values[min(low + 1, n - 1)]
+    return a if a == b else a + (at - low) * (b - a)
 
-    One job estimates every column's distinct count (HyperLogLog sketches,
-    combined map-side); the driver receives one small row per column.
-    """
-    rows = []
-    for i, (df, cols) in enumerate(parts):
-        est = df.agg(*[F.approx_count_distinct(c).alias(f"__d{j}") for j, c in enumerate(cols)])
-        rows.append(est.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("part"), F.lit(j).alias("col"), F.col(f"__d{j}").cast("long").alias("d"))
-            for j in range(len(cols))]))))
-    union = rows[0]
-    for r in rows[1:]:
-        union = union.unionByName(r)
-    est = {(r["part"], r["col"]): r["d"] for r in union.collect()}
-    return [{c: "select" if (est.get((i, j)) or 0) > max_distinct else "exact" for j, c in enumerate(cols)}
-            for i, (_, cols) in enumerate(parts)]
-
-
-def quantile_row(df: DataFrame, specs: dict[str, Sequence[float]], method: str | Mapping[str, str] = "auto",
-                 max_distinct: int = MAX_EXACT_DISTINCT) -> DataFrame:
-    """One row holding ``{column}__q{i}`` for each column and probability.
-
-    ``method``: "exact" (Spark's percentile), "approx" (sketch), "select"
-    (exact by distributed selection) or "auto": exact for columns whose
-    estimated distinct count is at most ``max_distinct``, selection above it.
-    A mapping gives the method per column (as ``choose_quantile_methods``
-    returns). "auto" and "select" run small jobs when called; the others
-    stay lazy.
-    """
-    cols = list(specs)
-    if isinstance(method, Mapping):
-        chosen = {c: method[c] for c in cols}
-    elif method == "auto":
-        chosen = choose_quantile_methods([(df, cols)], max_distinct)[0]
-    else:
-        chosen = {c: method for c in cols}
-    lazy = [q.alias(f"{c}__q{i}") for c in cols if chosen[c] != "select"
-            for i, q in enumerate(quantile_columns(c, specs[c], chosen[c]))]
-    literal = [F.lit(v).cast("double").alias(f"{c}__q{i}") for c in cols if chosen[c] == "select"
-               for i, v in enumerate(select_quantiles(df, c, specs[c]))]
-    row = df.agg(*lazy).select("*", *literal) if lazy else df.sparkSession.range(1).select(*literal)
-    return row.select(*[f"{c}__q{i}" for c in cols for i in range(len(specs[c]))])
-
-
-def order_statistics(df: DataFrame, col: str, ranks: Sequence[int],
-                     accuracy: int = 1000, n: int | None = None) -> list[float | None]:
-    """Exact values at 0-based ascending ranks among the non-NULL values.
-
-    Scales to columns with any number of distinct values: an approximate
-    sketch brackets each rank, one counting pass locates the rank inside
-    its bracket, and only the distinct values strictly inside a bracket
-    (a bounded number, about 4 n / accuracy rows) reach the driver with
-    their counts. A value repeated on a third of all rows is handled by
-    counts, never by listing its rows.
+
+def quantile_rows(parts: Sequence[tuple[DataFrame, Mapping[str, Sequence[float]]]],
+                  method: str = "exact") -> list[DataFrame]:
+    """For each table, one row holding ``{column}__q{i}`` per column and probability.
+
+    "exact" interpolates at position p x (n - 1) between values found by
+    ``select_ranks``, whose passes run when this is called and serve all tables
+    together; "approx" uses Spark's sketch and stays lazy. NaN counts as missing.
     """
-    v = df.select(F.col(col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v"))
-    if n is None:
-        n = v.count()
-    if n == 0 or not ranks:
-        return [None] * len(ranks)
-    results: dict[int, float] = {}
-    pending = sorted(set(int(r) for r in ranks))
-    acc = accuracy
-    for _ in range(4):
-        margin = math.ceil(n / acc) + 1
-        probs_lo = [max(0.0, (r - 2 * margin) / max(n - 1, 1)) for r in pending]
-        probs_hi = [min(1.0, (r + 2 * margin) / max(n - 1, 1)) for r in pending]
-        sketch = v.agg(F.percentile_approx("v", F.array(*[F.lit(p) for p in probs_lo + probs_hi]),
-                                           acc * 2).alias("q")).first()["q"]
-        los, his = sketch[:len(pending)], sketch[len(pending):]
-        aggs = []
-        for i in range(len(pending)):
-            aggs += [F.count_if(F.col("v") < los[i]).alias(f"lt{i}"),
-                     F.count_if(F.col("v") <= los[i]).alias(f"le{i}"),
-                     F.count_if(F.col("v") < his[i]).alias(f"lth{i}"),
-                     F.count_if(F.col("v") <= his[i]).alias(f"leh{i}")]
-        counts = v.agg(*aggs).first()
-        inside = F.lit(False)
-        for i in range(len(pending)):
-            inside = inside | ((F.col("v") > los[i]) & (F.col("v") < his[i]))
-        middle = sorted((row["v"], row["c"]) for row in
-                        v.where(inside).groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect())
-        still = []
-        for i, r in enumerate(pending):
-            lt, le, lth, leh = (counts[f"lt{i}"], counts[f"le{i}"], counts[f"lth{i}"], counts[f"leh{i}"])
-            if lt <= r < le:
-                results[r] = los[i]
-            elif lth <= r < leh:
-                results[r] = his[i]
-            elif le <= r < lth:
-                pos = le
-                for val, cnt in middle:
-                    if los[i] < val < his[i]:
-                        if pos <= r < pos + cnt:
-                            results[r] = val
-                            break
-                        pos += cnt
-                else:
-                    still.append(r)
-            else:
-                still.append(r)
-        pending = still
-        if not pending:
-            break
-        acc *= 10
-    if pending:
-        raise RuntimeError("order statistic selection did not converge")
-    return [results[int(r)] for r in ranks]
-
-
-def select_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact interpolated quantiles by order-statistic selection (see above)."""
-    n = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
-    if n == 0:
-        return [None] * len(probs)
-    positions = [p * (n - 1) for p in probs]
-    ranks = sorted({math.floor(h) for h in positions} | {min(math.floor(h) + 1, n - 1) for h in positions})
-    values = dict(zip(ranks, order_statistics(df, col, ranks)))
-    out = []
-    for h in positions:
-        lo = math.floor(h)
-        hi = min(lo + 1, n - 1)
-        a, b = values[lo], values[hi]
-        out.append(a if a == b else a + (h - lo) * (b - a))
-    return out
+    if method == "approx":
+        return [df.agg(*[q.alias(f"{c}__q{i}") for c, probs in specs.items()
+                         for i, q in enumerate(approx_quantiles(c, probs))]) for df, specs in parts]
+    if method != "exact":
+        raise ValueError(f"unknown quantile method {method!r}")
+    found = select_ranks([(df, {c: _neighbours(probs) for c, probs in specs.items()}) for df, specs in parts])
+    return [df.sparkSession.range(1).select(*[F.lit(_interpolated(*got[c], p)).cast("double").alias(f"{c}__q{i}")
+                                              for c, probs in specs.items() for i, p in enumerate(probs)])
+            for (df, specs), got in zip(parts, found)]
+
+
+def quantile_row(df: DataFrame, specs: Mapping[str, Sequence[float]], method: str = "exact") -> DataFrame:
+    """``quantile_rows`` of a single table."""
+    return quantile_rows([(df, specs)], method)[0]
+
+
+def order_statistics(df: DataFrame, col: str, ranks: Sequence[int]) -> list[float | None]:
+    """Exact values at 0-based ascending ranks; NULL for each if the column has no value."""
+    n, values = select_ranks([(df, {col: lambda n: ranks})])[0][col]
+    return [values[r] if n else None for r in ranks]
 
 
 def one_way_anova(df: DataFrame, value: str, group: str, label: str) -> DataFrame:
     """One-way analysis of variance of ``value`` across ``group``.
 
     One shuffle on the group key (partially aggregated map-side, so a hot
-    group costs nothing extra), then one global aggregate over the k group
-    rows: SSB = sum(n_g mean_g^2) - (sum(n_g mean_g))^2 / N, SSW is the pooled
-    within-group sum of squares, SST = SSB + SSW. The input is read once.
+    group costs nothing extra), then the grand mean is attached to the k group
+    rows: SSB = sum(n_g (mean_g - mean)^2), which stays exact when the group
+    means are nearly equal; SSW is the pooled within-group sum of squares and
+    SST = SSB + SSW.
     """
     rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
     x = F.col(value).cast("double")
     groups = rows.groupBy(group).agg(
         F.count(F.lit(1)).cast("double").alias("n_g"), F.avg(x).alias("mean_g"), F.var_pop(x).alias("var_g"))
-    parts = groups.agg(
+    grand = groups.agg((F.sum(F.col("n_g") * F.col("mean_g")) / F.sum("n_g")).alias("mean"))
+    apart = F.col("mean_g") - F.col("mean")
+    parts = attach(groups, grand).agg(
         F.sum("n_g").alias("N"), F.count(F.lit(1)).cast("double").alias("k"),
-        F.sum(F.col("n_g") * F.col("mean_g")).alias("s1"),
-        F.sum(F.col("n_g") * F.col("mean_g") * F.col("mean_g")).alias("s2"),
+        F.sum(F.col("n_g") * apart * apart).alias("ssb"),
         F.sum(F.col("n_g") * F.col("var_g")).alias("ssw"))
-    raw_ssb = F.col("s2") - F.col("s1") * F.col("s1") / F.col("N")
-    ssb = F.when(raw_ssb < 0, F.lit(0.0)).otherwise(raw_ssb)
+    ssb = F.col("ssb")
     ssw = F.col("ssw")
     sst = ssb + ssw
     eta = F.sqrt(F.try_divide(ssb, sst))
@@ -245,12 +227,7 @@ def one_way_anova(df: DataFrame, value: str, group: str, label: str) -> DataFram
     )
 
 
-def kth_largest(df: DataFrame, col: str, k: int, n: int | None = None) -> float | None:
-    """The k-th largest non-NULL value (1-based), found by exact selection.
-    ``n``, when known, is the number of non-NULL values."""
-    if n is None:
-        n = df.where(F.col(col).isNotNull()).count()
-    if n == 0 or k < 1:
-        return None
-    k = min(k, n)
-    return order_statistics(df, col, [n - k], n=n)[0]
+def kth_largest(df: DataFrame, col: str, k: int) -> float | None:
+    """The k-th largest value (1-based; the smallest if there are fewer), by exact selection."""
+    n, values = select_ranks([(df, {col: lambda n: [n - min(k, n)]})])[0][col]
+    return next(iter(values.values())) if n else None

@@ -3,7 +3,7 @@ and orphans. Each takes a DataFrame (plus parameters) and returns a lazy
 DataFrame; reports are separate functions so callers choose what to compute.
 
 All statistics-dependent fills read their statistics through one scalar
-subquery (``stats.attach``); no value is collected to the driver.
+subquery (``stats.attach``). Medians are selected when an operator is called.
 """
 
 from __future__ import annotations
@@ -200,7 +200,7 @@ def _fill_value(c: str, integer: bool) -> Column:
 
 
 def impute_by_skew(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity"),
-                   integer_cols: Sequence[str] = ("quantity",), method: str = "auto") -> DataFrame:
+                   integer_cols: Sequence[str] = ("quantity",), method: str = "exact") -> DataFrame:
     """Fill NULLs with the median when |sample skewness| > 1, else the mean.
 
     Integer columns get the fill value truncated toward zero.
@@ -218,7 +218,7 @@ def impute_by_skew(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity
 
 
 def imputation_report(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity"),
-                      integer_cols: Sequence[str] = ("quantity",), method: str = "auto") -> DataFrame:
+                      integer_cols: Sequence[str] = ("quantity",), method: str = "exact") -> DataFrame:
     """Per column: skewness, method chosen, fill value and number of values filled."""
     stats = _imputation_stats(df, cols, method)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__skew").alias("skewness"),

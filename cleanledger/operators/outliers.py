@@ -1,9 +1,8 @@
 """Outlier detection, treatment and flagging.
 
 Statistics ignore NULLs; quantiles interpolate linearly at p x (n - 1) and
-deviations are sample deviations. Work is grouped per table: one aggregate
-computes every target column's statistics, and one pass counts against
-them, so a table is scanned twice however many columns are examined.
+deviations are sample deviations; NaN counts as missing. Work is grouped per
+table, so the number of scans does not follow the number of columns examined.
 """
 
 from __future__ import annotations
@@ -14,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import sqltext
+from ..functions import sqltext, stats
 from ..functions.columns import round_half_away
-from ..functions import stats
 from ..functions.stats import attach
 
 # The columns examined for outliers, as (table, column).
@@ -54,19 +52,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _x(c: str):
-    return F.col(c).cast("double")
+_x = stats.number
 
 
-def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5,
-           method: str | Mapping[str, str] = "auto") -> DataFrame:
-    """One row: q1, q3, iqr, lower and upper fence per column (prefix ``c__``).
+def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact") -> DataFrame:
+    """One row: q1, q3, iqr, lower and upper fence per column (prefix ``c__``);
+    ``method`` as ``stats.quantile_rows``."""
+    return _fences_of(stats.quantile_row(df, {c: [0.25, 0.75] for c in cols}, method), cols, k)
 
-    ``method`` as ``stats.quantile_row``: "auto" keeps exact quartiles at any
-    cardinality (value counters when distinct values are few, distributed
-    selection otherwise); "approx" uses the sketch.
-    """
-    q = stats.quantile_row(df, {c: [0.25, 0.75] for c in cols}, method).select(
+
+def _fences_of(quartiles: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
+    q = quartiles.select(
         *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__q1"), F.col(f"{c}__q1").alias(f"{c}__q3"))])
     extra = []
     for c in cols:
@@ -80,9 +76,7 @@ def _outside(c: str):
     return (_x(c) < F.col(f"{c}__lower")) | (_x(c) > F.col(f"{c}__upper"))
 
 
-def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5,
-              method: str | Mapping[str, str] = "auto") -> DataFrame:
-    f = fences(df, cols, k, method)
+def _iqr_table(df: DataFrame, table: str, cols: Sequence[str], f: DataFrame) -> DataFrame:
     counted = attach(df.select(*cols), f).agg(
         *[F.first(F.col(f"{c}__{s}")).alias(f"{c}__{s}") for c in cols for s in ("q1", "q3", "iqr", "lower", "upper")],
         *[F.count_if(_outside(c)).alias(f"{c}__n") for c in cols])
@@ -93,33 +87,24 @@ def iqr_table(df: DataFrame, table: str, cols: Sequence[str], k: float = 1.5,
 
 
 def iqr_outliers(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
-                 k: float = 1.5, method: str = "auto") -> DataFrame:
+                 k: float = 1.5, method: str = "exact") -> DataFrame:
     """Quartiles, IQR, fences at k x IQR and the count strictly outside, per target."""
     groups = [(t, cols) for t, cols in _by_table(targets).items() if t in dataset]
-    methods = _methods(dataset, groups, method)
-    return _union([iqr_table(dataset[t], t, cols, k, m) for (t, cols), m in zip(groups, methods)])
-
-
-def _methods(dataset: Mapping[str, DataFrame], groups: list[tuple[str, list[str]]], method: str) -> list:
-    """The quantile method per table group; for "auto", chosen for every group in one job."""
-    if method != "auto":
-        return [method] * len(groups)
-    return stats.choose_quantile_methods([(dataset[t], cols) for t, cols in groups])
+    quartiles = stats.quantile_rows([(dataset[t], {c: [0.25, 0.75] for c in cols}) for t, cols in groups], method)
+    return _union([_iqr_table(dataset[t], t, cols, _fences_of(q, cols, k)) for (t, cols), q in zip(groups, quartiles)])
 
 
 def approx_outlier_fences(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
                           k: float = 1.5) -> DataFrame:
     """As ``iqr_outliers`` but with sketch quartiles (rank error at most n / 10000),
-    for columns with too many distinct values for exact quantiles. Counts
-    against the reported fences are exact."""
+    which take one pass over the data. Counts against the reported fences are exact."""
     return iqr_outliers(dataset, targets, k, method="approx")
 
 
 def exact_outlier_fences(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
                          k: float = 1.5) -> DataFrame:
-    """As ``iqr_outliers``, with exact quartiles found by distributed selection, so
-    no task holds every distinct value of a high-cardinality column."""
-    return iqr_outliers(dataset, targets, k, method="select")
+    """``iqr_outliers`` with exact quartiles, whatever its default method."""
+    return iqr_outliers(dataset, targets, k, method="exact")
 
 
 def zscore_table(df: DataFrame, table: str, cols: Sequence[str], z: float = 3.0) -> DataFrame:
@@ -145,7 +130,7 @@ def zscore_outliers(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[st
 
 
 def compare_outlier_methods(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
-                            k: float = 1.5, z: float = 3.0, method: str = "auto") -> DataFrame:
+                            k: float = 1.5, z: float = 3.0, method: str = "exact") -> DataFrame:
     iqr = iqr_outliers(dataset, targets, k, method).select("table_name", "column_name",
                                                              F.col("outlier_count").alias("iqr_count"))
     zs = _union([zscore_table(dataset[t], t, cols, z) for t, cols in _by_table(targets).items() if t in dataset])
@@ -155,7 +140,7 @@ def compare_outlier_methods(dataset: Mapping[str, DataFrame], targets: Sequence[
 
 
 def winsorize(df: DataFrame, col: str = "freight", lo: float = 0.05, hi: float = 0.95,
-              out: str = "freight_capped", method: str = "auto") -> DataFrame:
+              out: str = "freight_capped", method: str = "exact") -> DataFrame:
     """Clip to the lo and hi quantiles; NULL stays NULL."""
     q = stats.quantile_row(df, {col: [lo, hi]}, method)
     joined = attach(df, q.select(F.col(f"{col}__q0").alias("__lo"), F.col(f"{col}__q1").alias("__hi")))
@@ -168,7 +153,7 @@ def winsorize(df: DataFrame, col: str = "freight", lo: float = 0.05, hi: float =
 def tail_outliers(dataset: Mapping[str, DataFrame],
                   specs: Sequence[tuple[str, str, str]] = (("order_lines", "quantity", "upper"),
                                                            ("catalog_products", "unit_price", "both")),
-                  k: float = 1.5, method: str = "auto") -> DataFrame:
+                  k: float = 1.5, method: str = "exact") -> DataFrame:
     """Fences and separate low and high counts; the low count only for side 'both'."""
     parts = []
     for table, col, side in specs:
@@ -203,7 +188,7 @@ def extreme_values(df: DataFrame, col: str = "freight", n: int = 10) -> DataFram
 
 
 def outlier_impact(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = TARGETS,
-                   k: float = 1.5, method: str = "auto") -> DataFrame:
+                   k: float = 1.5, method: str = "exact") -> DataFrame:
     """Mean and sample deviation before and after keeping values within the fences."""
     parts = []
     for t, cols in _by_table(targets).items():
@@ -228,7 +213,7 @@ def outlier_impact(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str
     return _union(parts)
 
 
-def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "auto",
+def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact",
                   suffix: str = "_is_outlier") -> DataFrame:
     """Adds one boolean per column: strictly outside its fences (NULL gives false). Keeps every row."""
     j = attach(df, fences(df, cols, k, method))
@@ -237,7 +222,7 @@ def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: st
 
 def outlier_flag_summary(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = FLAG_TARGETS,
                          requested: Sequence[tuple[str, str]] = (), k: float = 1.5,
-                         method: str = "auto") -> DataFrame:
+                         method: str = "exact") -> DataFrame:
     """Per flagged column: fences, count and percent of non-NULL values, and the decision."""
     spark = next(iter(dataset.values())).sparkSession
     wanted = list(targets) + [t for t in requested if t not in targets]
@@ -295,7 +280,7 @@ def histogram(df: DataFrame, col: str, bins: int = 25) -> DataFrame:
         F.coalesce(F.col("count"), F.lit(0)).alias("count"))
 
 
-def freight_histogram(orders: DataFrame, bins: int = 25, method: str = "auto") -> DataFrame:
+def freight_histogram(orders: DataFrame, bins: int = 25, method: str = "exact") -> DataFrame:
     before = histogram(orders, "freight", bins).select(F.lit("before").alias("stage"), "*")
     after = histogram(winsorize(orders, "freight", method=method), "freight_capped", bins) \
         .select(F.lit("after").alias("stage"), "*")
@@ -303,13 +288,14 @@ def freight_histogram(orders: DataFrame, bins: int = 25, method: str = "auto") -
 
 
 def box_summary(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = BOX_TARGETS,
-                method: str = "auto") -> DataFrame:
+                method: str = "exact") -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and the count beyond them."""
     parts = []
     groups = [(t, cols) for t, cols in _by_table(targets).items() if t in dataset]
-    for (t, cols), m in zip(groups, _methods(dataset, groups, method)):
+    rows = stats.quantile_rows([(dataset[t], {c: [0.25, 0.5, 0.75] for c in cols}) for t, cols in groups], method)
+    for (t, cols), row in zip(groups, rows):
         df = dataset[t]
-        q = stats.quantile_row(df, {c: [0.25, 0.5, 0.75] for c in cols}, m).select(
+        q = row.select(
             *[x for c in cols for x in (F.col(f"{c}__q0").alias(f"{c}__q1"), F.col(f"{c}__q1").alias(f"{c}__med"),
                                         F.col(f"{c}__q2").alias(f"{c}__q3"))])
         q = q.select("*", *[x for c in cols for x in (

@@ -123,8 +123,8 @@ def invoice_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, ord
     """Invoice rows: each line with its order, the customer's phone, line total,
     freight and order total.
 
-    The order total is a per-order aggregate (combined map-side) joined to the
-    one-row-per-order side before that side meets the lines, so the only wide
+    The order total is a per-order aggregate (combined map-side); it and the
+    customer's phone join the one-row-per-order side before that side meets the lines, so the only wide
     step over the lines is one equi-join on order_id. Unlike a window over
     order_id, that join can be split by AQE when one order holds a large share
     of all lines."""
@@ -135,8 +135,8 @@ def invoice_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, ord
         ls = ls.where(F.col("order_id") == F.lit(order))
     phone = preferred_accounts(customers).select("customer_code", "phone")
     totals = ls.groupBy("order_id").agg(F.sum(line_value()).alias("__lines_total"))
-    o = o.join(totals, "order_id", "left")
-    j = ls.join(o, "order_id").join(phone, "customer_code", "left")
+    o = o.join(phone, "customer_code", "left").join(totals, "order_id", "left")
+    j = ls.join(o, "order_id")
     total = F.col("__lines_total")
     return j.select("order_id", "order_date", "customer_code", "phone", "product_id", "quantity", "unit_price",
                     "discount", line_value().alias("line_total"), "freight",
@@ -158,14 +158,6 @@ def category_performance(lines: DataFrame, products: DataFrame, categories: Data
         .orderBy(F.col("net_sales").desc_nulls_last(), "category_id")
 
 
-def _customer_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lines joined to their order and to customers known to the accounts table."""
-    o = unique_orders(orders.select("order_id", "customer_code")).where(F.col("customer_code").isNotNull())
-    known = customers.select("customer_code").where(F.col("customer_code").isNotNull()).distinct()
-    o = o.join(known, "customer_code", "left_semi")
-    return lines.join(o, "order_id")
-
-
 def customer_spend(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Spend (each line rounded to 4 places, then summed) and distinct orders per known customer."""
     per_order = lines.groupBy("order_id").agg(F.sum(round_half_away(line_value(), 4)).alias("v"))
@@ -220,11 +212,10 @@ def top_percent(df: DataFrame, value: str, pct: float = 10) -> DataFrame:
     c = stored.count()
     if c == 0:
         return stored.limit(0)
-    cut = kth_largest(stored, value, math.ceil(c * pct / 100.0), n=c)
+    cut = kth_largest(stored, value, math.ceil(c * pct / 100.0))
     return stored.where(F.col(value) >= F.lit(cut))
 
 
-
 def top_percent_by_spend(lines: DataFrame, orders: DataFrame, customers: DataFrame, pct: float = 10) -> DataFrame:
     s = customer_spend(lines, orders, customers).select("customer_code", "spend")
     return top_percent(s, "spend", pct).orderBy(F.col("spend").desc(), "customer_code")

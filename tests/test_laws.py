@@ -54,15 +54,46 @@ def test_order_statistics_match_sorting(spark):
     df = _col(spark, vals + [None]).repartition(7)
     ordered = sorted(vals)
     ranks = [0, 1, 17, len(vals) // 3, len(vals) // 2, len(vals) - 2, len(vals) - 1]
-    got = stats.order_statistics(df, "x", ranks, accuracy=100)
+    got = stats.order_statistics(df, "x", ranks)
     assert got == [ordered[r] for r in ranks]
 
 
+def test_order_statistics_of_odd_values(spark):
+    vals = [float("inf"), float("-inf"), 1.7e308, -1.7e308, 5e-324, 1e-323, 1.5e-323, 2e-323, 0.0, 1e-300, 3.0, 3.0]
+    got = stats.order_statistics(_col(spark, vals + [None, float("nan")]), "x", list(range(len(vals))))
+    assert got == sorted(vals)
+    assert stats.order_statistics(_col(spark, [None, float("nan")]), "x", [0, 3]) == [None, None]
+
+
+def test_quantiles_read_nan_as_missing(spark):
+    row = stats.quantile_row(_col(spark, [1.0, 2.0, 3.0, float("nan"), None]), {"x": [0.5]}).first()
+    assert row["x__q0"] == 2.0
+
+
+def test_quantiles_send_the_driver_one_row_per_rank(spark, monkeypatch):
+    frame = type(spark.range(1))
+    collect, sizes = frame.collect, []
+
+    def counted(self):
+        rows = collect(self)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", counted)
+    for n in (1_000_000, 4_000_000):
+        df = spark.range(n).select((F.col("id") * 7919 % n).cast("double").alias("x"))
+        row = stats.quantile_row(df, {"x": [0.25, 0.75]})
+        assert sizes and max(sizes) <= 4
+        sizes.clear()
+        assert list(row.first()) == [0.25 * (n - 1), 0.75 * (n - 1)]
+        sizes.clear()
+
+
 def test_select_quantiles_match_numpy(spark):
     vals = _skewed_values(11)
     df = _col(spark, vals)
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    got = stats.select_quantiles(df, "x", probs)
+    got = list(stats.quantile_row(df, {"x": probs}).first())
     want = np.percentile(np.array(vals), [p * 100 for p in probs])
     assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want))
 
@@ -70,9 +101,9 @@ def test_select_quantiles_match_numpy(spark):
 def test_exact_quantiles_match_numpy(spark):
     vals = _skewed_values(3)
     df = _col(spark, vals)
-    row = df.agg(*[q.alias(f"q{i}") for i, q in enumerate(stats.exact_quantiles("x", [0.25, 0.75]))]).first()
+    row = stats.quantile_row(df, {"x": [0.25, 0.75]}).first()
     want = np.percentile(np.array(vals), [25, 75])
-    assert math.isclose(row["q0"], want[0]) and math.isclose(row["q1"], want[1])
+    assert math.isclose(row["x__q0"], want[0]) and math.isclose(row["x__q1"], want[1])
 
 
 def test_approx_fences_rank_error(spark):
@@ -186,6 +217,8 @@ def test_round_half_away(spark):
     df = spark.createDataFrame([(1.005,), (0.125,), (-0.125,), (2.675,)], "x double")
     got = [r[0] for r in df.select(round_half_away("x", 2)).collect()]
     assert got == [1.0, 0.13, -0.13, 2.68]
+    large = _col(spark, [2e15, -2e15, 1e300, float("inf"), None])
+    assert [r[0] for r in large.select(round_half_away("x", 4)).collect()] == [2e15, -2e15, 1e300, float("inf"), None]
 
 
 def test_histogram_bins(spark):
@@ -212,6 +245,12 @@ def test_anova_matches_brute_force(spark):
     assert 0 <= got["eta"] <= 1
 
 
+def test_anova_of_nearly_equal_means(spark):
+    rows = [(g, 1e8 + d + e) for g, d in (("a", 0.0), ("b", 0.25)) for e in (-1.0, 1.0) for _ in range(500)]
+    got = stats.one_way_anova(spark.createDataFrame(rows, "g string, x double"), "x", "g", "t").first()
+    assert (got["ss_between"], got["ss_within"], got["ss_total"]) == (31.25, 2000.0, 2031.25)
+
+
 def test_top_percent_keeps_ties(spark):
     df = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate([9, 9, 9, 5, 4, 3, 2, 1, 1, 0])],
                                "customer_code string, spend double")
@@ -303,25 +342,14 @@ def test_schema_types_declared(spark):
     assert [r[0] for r in out.collect()] == [6, None, 7]
 
 
-def test_quantile_row_switches_to_selection(spark):
-    vals = _skewed_values(9, 2000)
-    df = _col(spark, vals)
-    want = np.percentile(np.array(vals), [25, 75])
-    for limit in (10, 10_000_000):
-        row = stats.quantile_row(df, {"x": [0.25, 0.75]}, "auto", max_distinct=limit).first()
-        assert math.isclose(row["x__q0"], want[0]) and math.isclose(row["x__q1"], want[1])
-
-
-def test_quantile_methods_chosen_per_column_in_one_job(spark):
+def test_quantiles_of_many_tables_in_shared_passes(spark):
     many = spark.range(500).select((F.col("id") * 7 % 499).cast("double").alias("a"),
                                    (F.col("id") % 3).cast("double").alias("b"))
     few = spark.range(40).select((F.col("id") % 2).cast("double").alias("c"))
-    got = stats.choose_quantile_methods([(many, ["a", "b"]), (few, ["c"])], max_distinct=100)
-    assert got == [{"a": "select", "b": "exact"}, {"c": "exact"}]
-    row = stats.quantile_row(many, {"a": [0.25, 0.75], "b": [0.5]}, got[0]).first()
+    first, second = (q.first() for q in stats.quantile_rows([(many, {"a": [0.25, 0.75], "b": [0.5]}), (few, {"c": [1.0]})]))
     want_a = np.percentile(np.array([i * 7 % 499 for i in range(500)], dtype=float), [25, 75])
-    assert math.isclose(row["a__q0"], want_a[0]) and math.isclose(row["a__q1"], want_a[1])
-    assert row["b__q0"] == 1.0
+    assert math.isclose(first["a__q0"], want_a[0]) and math.isclose(first["a__q1"], want_a[1])
+    assert first["b__q0"] == 1.0 and second["c__q0"] == 1.0
 
 
 def test_clean_dataset_repairs_what_it_promises(spark, tmp_path):
