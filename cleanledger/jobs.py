@@ -281,8 +281,7 @@ def drop_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = prep.clean_dataset(spark, _sales(spark, root), new_output_dir(spark, "prepared"))
-    return prep.cleaned_manifest({k: v for k, v in cleaned.items() if k not in ("rule_summary", "invalid_records")})
+    return prep.cleaned_manifest(prep.clean_dataset(spark, _sales(spark, root), new_output_dir(spark, "prepared")))
 
 
 # ---- features --------------------------------------------------------------------

@@ -148,14 +148,9 @@ def dedupe_normalized(df: DataFrame, exclude: Sequence[str] = TEXT_EXCLUDE,
     are hash aggregates, combined map-side, so one huge group costs no more
     than many small ones.
     """
-    keys = []
-    for c in df.columns:
-        if _is_text(df, c) and c not in exclude:
-            keys.append(F.lower(strip_ws(c)).alias(f"__k_{c}"))
-        else:
-            keys.append(F.col(c).alias(f"__k_{c}"))
-    key_names = [f"__k_{c}" for c in df.columns]
-    keyed = df.select(*df.columns, *keys)
+    text = [c for c in df.columns if _is_text(df, c) and c not in exclude]
+    keyed = df.select("*", *[F.lower(strip_ws(c)).alias(f"__k_{c}") for c in text])
+    key_names = [f"__k_{c}" if c in text else c for c in df.columns]
     if order_by is None:
         return keyed.dropDuplicates(key_names).select(*df.columns)
     kept = keyed.groupBy(*key_names).agg(F.min_by(F.struct(*df.columns), F.col(order_by)).alias("__row"))

@@ -5,7 +5,7 @@ Stages run in this order:
 
 1. turn missing-value tokens into NULL;
 2. fill category descriptions from a lookup and per-column constants;
-3. normalise customer text, then drop normalised duplicates;
+3. normalise the text of every table, then drop normalised duplicates;
 4. drop non-positive lines and image columns; fill supplier placeholders;
 5. impute line price and quantity by skewness; parse staff dates;
 6. standardise territory codes on both sides of the link;
@@ -15,8 +15,7 @@ Stages run in this order:
 10. keep a snapshot, repair date order, drop orphan lines and products;
 11. validate the snapshot and the cleaned tables.
 
-Tables are written as Parquet at the stage boundaries after 5 and at the
-end, so each later stage plans against stored files rather than an ever
+Tables are written as Parquet after stages 5, 9 and 10 and the audit after 11, so each later stage plans against stored files rather than an ever
 longer lineage, and a lost executor recomputes at most one stage.
 """
 
@@ -59,8 +58,7 @@ def clean_dataset(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: st
     for table, defaults in C.DEFAULT_FILLS.items():
         if table in d:
             d[table] = C.fill_constants(d[table], defaults)
-    if "customer_accounts" in d:                                                             # 3
-        d["customer_accounts"] = C.dedupe_normalized(C.normalize_text(d["customer_accounts"]))
+    d = {n: C.dedupe_normalized(C.normalize_text(df)) for n, df in d.items()}                # 3
     if "order_lines" in d:                                                                   # 4
         d["order_lines"] = C.drop_nonpositive(d["order_lines"])
     for t in ("product_categories", "staff"):
@@ -93,18 +91,16 @@ def clean_dataset(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: st
     d = _store(spark, d, os.path.join(out_dir, "stage9"))
     snapshot = dict(d)                                                                       # 10
     d["customer_orders"] = C.repair_date_order(d["customer_orders"])
-    d["order_lines"] = C.drop_orphans(d["order_lines"], d["customer_orders"], "order_id")
+    d["order_lines"] = FE.with_line_value(C.drop_orphans(d["order_lines"], d["customer_orders"], "order_id"))
     d["catalog_products"] = C.drop_orphans(d["catalog_products"], d["product_categories"], "category_id")
     d = _store(spark, d, os.path.join(out_dir, "cleaned"))
-    audit = V.validation_before_after(snapshot, d)                                           # 11
-    bad = V.invalid_records(d, label="after")
-    d["rule_summary"] = audit
-    d["invalid_records"] = bad
-    return d
+    audit = {"rule_summary": V.validation_before_after(snapshot, d),                         # 11
+             "invalid_records": V.invalid_records(d, label="after")}
+    return d | _store(spark, audit, os.path.join(out_dir, "audit"))
 
 
 def cleaned_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row and column counts of the cleaned tables."""
+    """Row and column counts of the cleaned tables and of the audit."""
     parts = [df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
                     F.lit(len(df.columns)).alias("column_count")) for n, df in tables.items()]
     out = parts[0]

@@ -369,6 +369,10 @@ def test_clean_dataset_repairs_what_it_promises(spark, tmp_path):
     assert lines.where(F.col("unit_price").isNull() | F.col("quantity").isNull()).count() == 0
     assert out["customer_accounts"].count() <= raw["customer_accounts"].count()
     assert "photo" not in out["staff"].columns and "picture" not in out["product_categories"].columns
+    for name in ("customer_orders", "product_categories", "carriers", "territory_regions"):
+        assert out[name].distinct().count() == out[name].count(), name
+    assert all((tmp_path / "prep" / "audit" / name).is_dir() for name in ("rule_summary", "invalid_records"))
+    assert "line_value" in lines.columns
 
 
 def test_invoice_totals_with_one_hot_order(spark):
