@@ -143,9 +143,8 @@ def test_repeated_lines_equal_brute_force(spark, no_docs):
     places = [(i, k, line_dedup.normalise_line(x)) for i, t in enumerate(texts) for k, x in enumerate(t.split("\n"))]
     places = [p for p in places if p[2]]
     known = sorted({p[2] for p in places})
-    fps = line_dedup.fingerprints([x.split() for x in known]).tolist()
-    pairs = [(i, j) for i in range(len(known)) for j in range(i) if (fps[i] ^ fps[j]).bit_count() <= 3
-             and plain_edit_distance(known[i], known[j]) <= 0.2 * max(len(known[i]), len(known[j]))]
+    pairs = [(i, j) for i in range(len(known)) for j in range(i)
+             if plain_edit_distance(known[i], known[j]) <= 0.2 * max(len(known[i]), len(known[j]))]
     group = dict(zip(known, groups_of(len(known), pairs)))
     seen, gone = set(), {}
     for i, k, x in places:
@@ -162,3 +161,26 @@ def test_repeated_lines_equal_brute_force(spark, no_docs):
             assert r.text == "\n".join(left)
     assert {r.doc_id: r.text for r in got.where("doc_id >= 70").collect()} == {70: None, 71: ""}
     assert remove_repeated_lines(no_docs).count() == 0
+
+
+def test_lines_with_changed_words_are_found(spark):
+    """Made-up lines of 5 to 60 words, each with a copy in which up to a sixth of the words differ."""
+    rng = random.Random(21)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randrange(2, 11)))
+
+    lines, copies = [], []
+    while len(lines) < 150:
+        words = [word() for _ in range(rng.randrange(5, 61))]
+        other = list(words)
+        for k in rng.sample(range(len(words)), max(1, len(words) // 6)):
+            other[k] = word()
+        a, b = " ".join(words), " ".join(other)
+        if plain_edit_distance(a.encode(), b.encode()) <= 0.2 * max(len(a), len(b)):
+            lines.append(a)
+            copies.append(b)
+    got = remove_repeated_lines(spark.createDataFrame(enumerate(lines + copies), "doc_id long, text string"))
+    removed = {r.doc_id for r in got.where("size(removed_lines) > 0").collect()}
+    assert removed <= set(range(150, 300))
+    assert len(removed) >= 148
