@@ -5,7 +5,8 @@ it; the rest is a subset-sum problem over the source's documents. Documents are
 interchangeable when they have the same length, so the problem is stated on
 counts per exact length: a proportional part of every length is taken, and a
 bounded-knapsack dynamic programme over the remaining lengths spends what is
-left of the budget. Which documents of a length are taken follows from a seeded
+left of the budget. Where there are more lengths than it can hold, documents of the
+others are taken first. Which documents of a length are taken follows from a seeded
 hash, so reruns agree.
 """
 
@@ -87,6 +88,13 @@ def choose_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.n
     open_ = np.flatnonzero((lengths <= rest) & (taken < counts))
     if len(open_):
         some = open_[np.unique(np.linspace(0, len(open_) - 1, KNAPSACK_LENGTHS).astype(int))]
+        # Documents of the other lengths, in mixed order, leave no more than half of what these hold.
+        held = int((lengths * (counts - taken))[some].sum())
+        others = np.setdiff1d(open_, some)
+        for i in others[np.argsort(others * 0.6180339887 % 1)]:
+            more = min(int(counts[i] - taken[i]), max(0, rest - held // 2) // int(lengths[i]))
+            taken[i] += more
+            rest -= more * int(lengths[i])
         taken[some] += knapsack(lengths[some].tolist(), (counts - taken)[some].tolist(), rest)
     return taken
 

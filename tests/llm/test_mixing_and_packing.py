@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cleanledger.llm.packing import pack_documents, pack_lengths, read_tokenizer
-from cleanledger.llm.source_mix import knapsack, mix_sources, word_targets
+from cleanledger.llm.source_mix import choose_lengths, knapsack, mix_sources, word_targets
 from cleanledger.llm.warc_audit import audit_replicas, warc_record
 
 
@@ -29,6 +29,17 @@ def test_knapsack_finds_the_largest_sum():
     assert knapsack([7], [4], 6) == [0]
 
 
+def test_many_lengths_with_few_documents_meet_the_budget():
+    for most, each in ((630, 1), (900, 2), (3000, 1)):
+        lengths = np.arange(1, most + 1)
+        counts = np.full(most, each)
+        whole = int((lengths * counts).sum())
+        for budget in (whole // 50, whole // 2, min(100_000, whole), whole - 7, whole):
+            taken = choose_lengths(lengths, counts, budget)
+            assert ((taken >= 0) & (taken <= counts)).all()
+            assert (lengths * taken).sum() == budget
+
+
 def test_mix_meets_its_targets(docs, no_docs):
     got = mix_sources(docs).toPandas()
     assert set(docs.columns) - {"size"} <= set(got.columns)
