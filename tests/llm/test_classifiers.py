@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cleanledger.llm.language_id import document_languages, predict_language, train_languages
 from cleanledger.llm.quality import document_quality, judge_documents
+from cleanledger.llm.text import in_training_fold
 from cleanledger.llm.toxicity import document_toxicity, score_toxicity, train_toxicity
 from tests.conftest import sf_dir
 
@@ -27,6 +28,14 @@ def test_toxicity_of_odd_rows(spark, docs, no_docs):
     assert score_toxicity(docs, nothing).where("toxicity < 0.5").count() == docs.count()
 
 
+def test_toxicity_counts_all_labelled_documents(spark):
+    rows = [(i, f"{i:04d} word", i % 2) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    trained = table.where(in_training_fold(table["doc_id"])).count()
+    model = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), most=20)
+    assert len(model.stems) > trained - 60
+
+
 def test_language_on_held_out_documents(spark):
     got = document_languages(spark, sf_dir("sf0.1")).where("held_out").toPandas()
     both = got.merge(spark.read.parquet(sf_dir("sf0.1") + "/documents.parquet").toPandas(), on="doc_id")
