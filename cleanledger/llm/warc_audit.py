@@ -38,14 +38,16 @@ def warc_record(url: Column, body: Column, key: Column, date: str = "2024-01-01T
 
 def record_hashes(replica: DataFrame) -> DataFrame:
     """archive, offset, bytes and hash of each record. Several rows for one place (archive
-    and offset) count as one record whose hash covers all of them."""
+    and offset) count as one record whose hash covers all of them: it is made from the sums
+    of their hashes' 32-bit parts, which do not depend on the order."""
+    parts = [F.sum(F.conv(F.substring("hash", i, 8), 16, 10).cast("long")) for i in range(1, 65, 8)]
     return (replica.select("archive", "offset", F.octet_length("record").cast("long").alias("bytes"),
                            F.sha2(F.coalesce("record", F.lit("").cast("binary")), 256).alias("hash"))
             .where(F.col("archive").isNotNull() & F.col("offset").isNotNull())
             .groupBy("archive", "offset").agg(F.max("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows"),
-                                              F.min("hash").alias("low"), F.max("hash").alias("high"))
+                                              F.min("hash").alias("low"), F.concat_ws(":", *parts).alias("sums"))
             .select("archive", "offset", "bytes", F.when(F.col("rows") == 1, F.col("low")).otherwise(
-                F.sha2(F.concat_ws(":", "rows", "low", "high"), 256)).alias("hash")))
+                F.sha2(F.concat_ws(":", "rows", "sums"), 256)).alias("hash")))
 
 
 def merkle_levels(hashes: DataFrame, levels: int = LEVELS, name: str = "merkle") -> list[DataFrame]:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from cleanledger.llm.packing import pack_documents, pack_lengths, read_tokenizer
 from cleanledger.llm.source_mix import choose_lengths, knapsack, mix_sources, word_targets
-from cleanledger.llm.warc_audit import audit_replicas, warc_record
+from cleanledger.llm.warc_audit import audit_replicas, record_hashes, warc_record
 
 
 def test_targets_share_out_what_small_sources_cannot_take():
@@ -104,3 +104,16 @@ def test_audit_finds_exactly_the_damage(spark):
     record = bytes(good.where(place == "0/0").first().record)
     head, body = record.split(b"\r\n\r\n", 1)
     assert head.startswith(b"WARC/1.1\r\n") and f"Content-Length: {len(body) - 4}".encode() in head
+
+
+def test_audit_sees_every_row_of_a_shared_place(spark):
+    """Of five made-up records at one place, each is changed in turn."""
+    rows = [("a", 0, f"record {i}".encode()) for i in range(5)]
+    schema = "archive string, offset long, record binary"
+    hashes = set()
+    for changed in range(-1, 5):
+        now = [(a, o, r + b"!" * (i == changed)) for i, (a, o, r) in enumerate(rows)]
+        found = [record_hashes(spark.createDataFrame(x, schema)).first().hash for x in (now, now[::-1])]
+        assert found[0] == found[1]
+        hashes.add(found[0])
+    assert len(hashes) == 6
