@@ -16,11 +16,12 @@ from .operators import outliers as out
 from .operators import profiling as prof
 from .operators import validation as val
 from .plans import analytics as qa
+from .plans import finished as fin
 from .plans import kpis as kp
 from .plans import preparation as prep
 from .plans import reports as rp
-from .session import checkpoint_root, new_output_dir
-from .sources import files, views
+from .session import checkpoint_root, new_output_dir, table_dir
+from .sources import files, versions, views
 from .sources import tables as tbl
 from .sources.tables import read_table
 
@@ -112,13 +113,17 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The 700-fold orders table, which each run replaces; the table's log tells its row count."""
     orders = read_table(spark, root, "customer_orders")
-    return files.create_and_append(files.replicate_rows(orders), new_output_dir(spark, "orders-x700"))
+    return versions.create_and_append(files.replicate_rows(orders), table_dir(spark, "orders_x700"))
 
 
 def write_clustered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One copy of the orders per set of lookup keys; returns the one by customer and date."""
     orders = read_table(spark, root, "customer_orders")
-    return files.write_clustered(orders, new_output_dir(spark, "orders-clustered"), ["customer_code", "order_date"])
+    folder = new_output_dir(spark, "orders-clustered")
+    copies = {keys: files.write_clustered(orders, f"{folder}/{'-'.join(keys)}", keys) for keys in files.ORDER_LOOKUP_KEYS}
+    return copies["customer_code", "order_date"]
 
 
 def lookup_orders_at_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +131,7 @@ def lookup_orders_at_scale(spark: SparkSession, root: str) -> DataFrame:
     copy clustered by customer_code; returns the clustered lookup."""
     orders = read_table(spark, root, "customer_orders")
     customer = qa.busiest_customer(orders)
-    big = files.create_and_append(files.replicate_rows(orders), new_output_dir(spark, "orders-x700"))
+    big = files.write_table(files.replicate_rows(orders), new_output_dir(spark, "orders-x700"))
     clustered = files.write_clustered(big, new_output_dir(spark, "orders-x700-by-customer"), ["customer_code"])
     plain = qa.lookup_orders_at_scale(big, customer).count()
     fast = qa.lookup_orders_at_scale(clustered, customer)
@@ -136,8 +141,9 @@ def lookup_orders_at_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approved_items_table(spark: SparkSession, root: str) -> DataFrame:
+    """The intake rows approved for stock, in a table that each run replaces."""
     items = read_table(spark, root, "intake_sheet")
-    return files.replace_table(files.approved_items(items), new_output_dir(spark, "approved-items"))
+    return versions.replace_table(files.approved_items(items), table_dir(spark, "approved_items"))
 
 
 # ---- profiling -------------------------------------------------------------------
@@ -215,7 +221,7 @@ def fill_constants(spark: SparkSession, root: str) -> DataFrame:
     """Fill the six tables, write them, and return the filled customer accounts."""
     _, after = _filled(spark, root)
     folder = new_output_dir(spark, "filled")
-    written = {t: files.replace_table(df, f"{folder}/{t}") for t, df in after.items()}
+    written = {t: files.write_table(df, f"{folder}/{t}") for t, df in after.items()}
     return written["customer_accounts"]
 
 
@@ -281,7 +287,43 @@ def drop_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return prep.cleaned_manifest(prep.clean_dataset(spark, _sales(spark, root), new_output_dir(spark, "prepared")))
+    """Rows and columns of every finished table, the customer features and the audit."""
+    return prep.cleaned_manifest(prep.clean_dataset(_sales(spark, root), table_dir(spark, "prepared")))
+
+
+def deduplicate_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each table lost to repeats; the tables without them replace those of the last run."""
+    return prep.deduplicate_dataset(_sales(spark, root), table_dir(spark, "deduplicated"))
+
+
+def finished_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The order lines that later work uses, in a table that each run replaces."""
+    return fin.finished_order_lines(*_t(spark, root, "order_lines", "customer_orders"), table_dir(spark, "finished_order_lines"))
+
+
+def finished_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The orders that later work uses, in a table that each run replaces."""
+    return fin.finished_orders(read_table(spark, root, "customer_orders"), table_dir(spark, "finished_orders"))
+
+
+def finished_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product catalogue that later work uses, in a table that each run replaces."""
+    return fin.finished_products(*_t(spark, root, "catalog_products", "product_categories"), table_dir(spark, "finished_products"))
+
+
+def finished_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer records that later work uses, in a table that each run replaces."""
+    return fin.finished_customers(read_table(spark, root, "customer_accounts"), table_dir(spark, "finished_customers"))
+
+
+def finished_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """The supplier records that later work uses, in a table that each run replaces."""
+    return fin.finished_suppliers(read_table(spark, root, "supplier_firms"), table_dir(spark, "finished_suppliers"))
+
+
+def finished_staff(spark: SparkSession, root: str) -> DataFrame:
+    """The staff records that later work uses, in a table that each run replaces."""
+    return fin.finished_staff(read_table(spark, root, "staff"), table_dir(spark, "finished_staff"))
 
 
 # ---- features --------------------------------------------------------------------
@@ -384,10 +426,10 @@ def flag_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Flag lines (returned), and write flagged orders, products and customer features."""
     d = _outlier_dataset(spark, root)
     folder = new_output_dir(spark, "flagged")
-    files.replace_table(out.flag_outliers(d["customer_orders"], ["freight"]), f"{folder}/customer_orders")
-    files.replace_table(out.flag_outliers(d["catalog_products"], ["units_in_stock", "reorder_level"]),
+    files.write_table(out.flag_outliers(d["customer_orders"], ["freight"]), f"{folder}/customer_orders")
+    files.write_table(out.flag_outliers(d["catalog_products"], ["units_in_stock", "reorder_level"]),
                         f"{folder}/catalog_products")
-    files.replace_table(out.flag_outliers(d["customer_features"], ["total_orders", "total_spend"]),
+    files.write_table(out.flag_outliers(d["customer_features"], ["total_orders", "total_spend"]),
                         f"{folder}/customer_features")
     return out.flag_outliers(d["order_lines"], ["unit_price", "quantity", "discount"])
 
@@ -449,9 +491,9 @@ def append_checked_lines(spark: SparkSession, root: str) -> DataFrame:
                                  [("unknown order", orders, "order_id", "order_id"),
                                   ("unknown product", products, "product_id", "product_id")])
     folder = new_output_dir(spark, "checked-lines")
-    files.replace_table(checked, f"{folder}/checked")
+    files.write_table(checked, f"{folder}/checked")
     stored = spark.read.parquet(f"{folder}/checked")
-    files.create_and_append(stored.where(F.col("status") == "accepted").drop("status", "reason"),
+    files.write_table(stored.where(F.col("status") == "accepted").drop("status", "reason"),
                             f"{folder}/order_lines")
     return stored
 

@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 
 from ..functions import sqltext
 from ..functions.columns import (
-    NUMBER_PATTERN, lpad_short, normalize_spaces, null_safe,
+    NUMBER_PATTERN, lpad_short, normalize_spaces, null_safe, nullify_text,
     parse_date, strip_ws, text_number, title_case,
 )
 from ..functions.stats import attach, quantile_row, sample_skewness
-from ..sources.tables import nullify_tokens
+from ..sources.tables import SALES_TABLES, SCHEMAS, nullify_tokens
 
 __all__ = [
     "nullify_tokens", "fill_from_lookup", "fill_constants", "fill_report", "fill_placeholders",
@@ -49,8 +49,8 @@ TITLED_PLACEHOLDERS = ("", "Nan", "None", "<Na>")
 STAFF_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy",
                       "d.M.yyyy", "d MMM yyyy")
 
-# Columns that are never title-cased: identifiers, links and file paths.
-TEXT_EXCLUDE = ("customer_code",)
+# Columns whose letters matter: identifiers, links, file paths, and dates still kept as text.
+TEXT_EXCLUDE = ("customer_code", "home_page", "photo_path", "birth_date", "hire_date")
 
 
 def _is_text(df: DataFrame, name: str) -> bool:
@@ -118,23 +118,38 @@ def fill_report(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame],
     return out.unionByName(total)
 
 
-def fill_placeholders(df: DataFrame, cols: Sequence[str], default: str = "Unknown",
+def is_placeholder(c: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
+    """True for NULL and for text that is a placeholder once trimmed."""
+    return F.col(c).isNull() | strip_ws(c).isin(*placeholders)
+
+
+def fill_placeholders(df: DataFrame, defaults: Sequence[str] | Mapping[str, str],
                       placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
-    """Trim the named text columns, then NULL or placeholder values become ``default``."""
-    def fix(c: str) -> Column:
-        t = strip_ws(c)
-        return F.when(t.isNull() | t.isin(*placeholders), F.lit(default)).otherwise(t)
-    return df.select(*[fix(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+    """Trim the named text columns; NULL and placeholder values become the column's default, which
+    is 'Unknown' where only names are given."""
+    if not isinstance(defaults, Mapping):
+        defaults = dict.fromkeys(defaults, "Unknown")
+    return df.select(*[F.when(is_placeholder(c, placeholders), F.lit(defaults[c])).otherwise(strip_ws(c)).alias(c)
+                       if c in defaults else F.col(c) for c in df.columns])
+
+
+def missing_numbers(df: DataFrame) -> DataFrame:
+    """NaN becomes NULL in every floating-point column."""
+    return df.select(*[F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name)
+                       if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name) for f in df.schema.fields])
+
+
+def tidy_text(c: str | Column, placeholders: Sequence[str] = TITLED_PLACEHOLDERS) -> Column:
+    """Text trimmed, with single inner spaces and in title case; NULL if a placeholder is left."""
+    t = title_case(normalize_spaces(c))
+    return F.when(t.isin(*placeholders), F.lit(None)).otherwise(t)
 
 
 def normalize_text(df: DataFrame, exclude: Sequence[str] = TEXT_EXCLUDE,
                    placeholders: Sequence[str] = TITLED_PLACEHOLDERS) -> DataFrame:
     """Trim, collapse inner white space and title-case every text column not excluded;
     leftover placeholders then become NULL. Idempotent."""
-    def fix(c: str) -> Column:
-        t = title_case(normalize_spaces(c))
-        return F.when(t.isin(*placeholders), F.lit(None)).otherwise(t)
-    return df.select(*[fix(c).alias(c) if _is_text(df, c) and c not in exclude else F.col(c)
+    return df.select(*[tidy_text(c, placeholders).alias(c) if _is_text(df, c) and c not in exclude else F.col(c)
                        for c in df.columns])
 
 
@@ -157,6 +172,30 @@ def dedupe_normalized(df: DataFrame, exclude: Sequence[str] = TEXT_EXCLUDE,
     return kept.select("__row.*")
 
 
+# Columns whose values count as the same only if they are equal as stored.
+COMPARED_AS_STORED = ("customer_code", "birth_date", "hire_date")
+# Links and paths, whose inner spaces count.
+COMPARED_TRIMMED = ("home_page", "photo_path")
+
+
+def _meaning(f: T.StructField) -> Column:
+    """What a value is compared by."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        return F.nanvl(c, F.lit(None).cast(f.dataType))
+    if not isinstance(f.dataType, T.StringType) or f.name in COMPARED_AS_STORED:
+        return c
+    known = nullify_text(c)
+    return F.lower(strip_ws(known) if f.name in COMPARED_TRIMMED else tidy_text(known))
+
+
+def drop_repeated_rows(df: DataFrame) -> DataFrame:
+    """One row of each group that says the same, however its text is cased or spaced; the row that
+    stays keeps its stored values. Missing tokens and NaN count as NULL, and NULLs are equal."""
+    keys = {f"same_{i}": _meaning(f) for i, f in enumerate(df.schema.fields)}
+    return df.select("*", *[k.alias(name) for name, k in keys.items()]).dropDuplicates(list(keys)).select(*df.columns)
+
+
 def nonpositive_rows(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity")) -> DataFrame:
     """Rows where any named value is zero or less (NULL alone never qualifies)."""
     bad = F.lit(False)
@@ -295,12 +334,12 @@ def drop_orphans(child: DataFrame, parent: DataFrame, on: str, parent_on: str |
 
 
 _S, _N = sqltext.strip, sqltext.nullify
-_ACCOUNT_COLUMNS = ("customer_code", "company_name", "contact_name", "contact_title", "address", "city", "region",
+ACCOUNT_COLUMNS = ("customer_code", "company_name", "contact_name", "contact_title", "address", "city", "region",
                     "postal_code", "country", "phone", "fax")
-_SUPPLIER_COLUMNS = ("supplier_id", "company_name", "contact_name", "contact_title", "address", "city", "region",
+SUPPLIER_COLUMNS = ("supplier_id", "company_name", "contact_name", "contact_title", "address", "city", "region",
                      "postal_code", "country", "phone", "fax", "home_page")
 
-NULLIFY_TOKENS_SQL = "SELECT " + ", ".join(f"{_N(c)} AS {c}" for c in _ACCOUNT_COLUMNS) + " FROM customer_accounts"
+NULLIFY_TOKENS_SQL = "SELECT " + ", ".join(f"{_N(c)} AS {c}" for c in ACCOUNT_COLUMNS) + " FROM customer_accounts"
 
 _LOOKUP_SQL = "CASE " + " ".join(f"WHEN {_S('category_name')} = '{k}' THEN '{v}'"
                                  for k, v in {"Preserves": "Jams and spreads", "Spices": "Spices and salts",
@@ -314,15 +353,15 @@ FROM product_categories
 FILL_CONSTANTS_SQL = "SELECT " + ", ".join(
     f"coalesce({_N(c)}, 'Unknown') AS {c}" if c == "region" else
     f"coalesce({_N(c)}, 'No Fax') AS {c}" if c == "fax" else f"{_N(c)} AS {c}"
-    for c in _ACCOUNT_COLUMNS) + " FROM customer_accounts"
+    for c in ACCOUNT_COLUMNS) + " FROM customer_accounts"
 
 FILL_PLACEHOLDERS_SQL = "SELECT " + ", ".join(
     f"CASE WHEN {_S(c)} IS NULL OR {_S(c)} IN ('', 'nan', 'Nan', 'None', '<na>') THEN 'Unknown' ELSE {_S(c)} END AS {c}"
     if c in ("contact_name", "contact_title", "city", "region") else c
-    for c in _SUPPLIER_COLUMNS) + " FROM supplier_firms"
+    for c in SUPPLIER_COLUMNS) + " FROM supplier_firms"
 
 
-def _title_sql(col: str) -> str:
+def title_sql(col: str) -> str:
     spaced = f"regexp_replace({_S(col)}, '{sqltext.WS}+', ' ', 'g')"
     titled = (f"array_to_string(list_transform(regexp_extract_all({spaced}, '(\\pL+|[^\\pL]+)'), "
               f"lambda r: upper(r[1]) || lower(r[2:])), '')")
@@ -330,10 +369,27 @@ def _title_sql(col: str) -> str:
 
 
 NORMALIZE_TEXT_SQL = "SELECT " + ", ".join(
-    c if c == "customer_code" else f"{_title_sql(c)} AS {c}" for c in _ACCOUNT_COLUMNS) + " FROM customer_accounts"
+    c if c == "customer_code" else f"{title_sql(c)} AS {c}" for c in ACCOUNT_COLUMNS) + " FROM customer_accounts"
 
 DEDUPE_CUSTOMERS_SQL = f"SELECT DISTINCT * FROM ({NORMALIZE_TEXT_SQL})"
 
+
+
+def _meaning_sql(f: T.StructField) -> str:
+    if f.dataType.typeName() == "double":
+        return f"CASE WHEN NOT isnan({f.name}) THEN {f.name} END"
+    if f.dataType.typeName() != "string" or f.name in COMPARED_AS_STORED:
+        return f.name
+    known = f"({_N(f.name)})"
+    return f"lower({_S(known) if f.name in COMPARED_TRIMMED else title_sql(known)})"
+
+
+DEDUPLICATE_DATASET_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows_before, count(*) - (SELECT count(*) FROM (
+        SELECT DISTINCT {", ".join(f"{_meaning_sql(f)} AS {f.name}" for f in SCHEMAS[t].fields)} FROM {t})) AS rows_removed,
+    (SELECT count(*) FROM (SELECT DISTINCT {", ".join(f"{_meaning_sql(f)} AS {f.name}" for f in SCHEMAS[t].fields)} FROM {t}))
+        AS rows_after FROM {t}""" for t in SALES_TABLES)
+
 DROP_NONPOSITIVE_LINES_SQL = """
 SELECT * FROM order_lines WHERE NOT coalesce(unit_price <= 0, false) AND NOT coalesce(quantity <= 0, false)
 """
@@ -351,15 +407,15 @@ FROM base, s
 """
 
 
-def _staff_date_sql(col: str) -> str:
+def staff_date_sql(col: str) -> str:
     x = _S(col)
     fmts = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y", "%d %b %Y")
     return "CAST(coalesce(" + ", ".join(f"try_strptime({x}, '{f}')" for f in fmts) + f") AS DATE) AS {col}"
 
 
 STANDARDIZE_STAFF_DATES_SQL = f"""
-SELECT employee_id, last_name, first_name, title, title_of_courtesy, {_staff_date_sql('birth_date')},
-       {_staff_date_sql('hire_date')}, address, city, region, postal_code, country, home_phone, extension, notes,
+SELECT employee_id, last_name, first_name, title, title_of_courtesy, {staff_date_sql('birth_date')},
+       {staff_date_sql('hire_date')}, address, city, region, postal_code, country, home_phone, extension, notes,
        reports_to, photo_path
 FROM staff
 """
@@ -408,7 +464,6 @@ SELECT * FROM order_lines l WHERE EXISTS (SELECT 1 FROM customer_orders o WHERE
 
 
 def _fill_report_sql() -> str:
-    from ..sources.tables import SCHEMAS
     parts = []
     for table, cols in DEFAULT_FILLS.items():
         for c in cols:

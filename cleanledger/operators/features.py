@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sqltext
@@ -13,31 +13,40 @@ from ..functions.columns import round_half_away
 from ..functions.stats import attach, quantile_row
 
 
-def calendar_features(orders: DataFrame, date: str = "order_date") -> DataFrame:
-    """Year, month and full English weekday name of each order date."""
+def calendar_columns(date: str = "order_date") -> list[Column]:
+    """Year, month and full English weekday name of a date."""
     d = F.col(date)
-    return orders.select("order_id", date, F.year(d).alias("order_year"), F.month(d).alias("order_month"),
-                         F.date_format(d, "EEEE").alias("order_weekday"))
+    return [F.year(d).alias("order_year"), F.month(d).alias("order_month"), F.date_format(d, "EEEE").alias("order_weekday")]
 
 
-def delivery_features(orders: DataFrame) -> DataFrame:
+def calendar_features(orders: DataFrame, date: str = "order_date") -> DataFrame:
+    return orders.select("order_id", date, *calendar_columns(date))
+
+
+def delivery_columns() -> list[Column]:
     """Days from order to shipment and 'Delayed' / 'On-Time' (unshipped counts as on time)."""
-    return orders.select(
-        "order_id", F.datediff("shipped_date", "order_date").alias("shipping_days"),
-        F.when(F.col("shipped_date") > F.col("required_date"), "Delayed").otherwise("On-Time")
-        .alias("delivery_status"))
+    late = F.col("shipped_date") > F.col("required_date")
+    return [F.datediff("shipped_date", "order_date").alias("shipping_days"),
+            F.when(late, "Delayed").otherwise("On-Time").alias("delivery_status")]
+
+
+def delivery_features(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", *delivery_columns())
 
 
 def delivery_status_counts(orders: DataFrame) -> DataFrame:
     return delivery_features(orders).groupBy("delivery_status").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def late_shipments(orders: DataFrame) -> DataFrame:
+def lateness_columns() -> list[Column]:
     """Late flag (false when a date is missing) and delay days floored at zero."""
     late = F.coalesce(F.col("shipped_date") > F.col("required_date"), F.lit(False))
     delay = F.datediff("shipped_date", "required_date")
-    return orders.select("order_id", late.alias("late_shipment"),
-                         F.when(delay < 0, F.lit(0)).otherwise(delay).alias("delay_days"))
+    return [late.alias("late_shipment"), F.when(delay < 0, F.lit(0)).otherwise(delay).alias("delay_days")]
+
+
+def late_shipments(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", *lateness_columns())
 
 
 def with_line_value(lines: DataFrame, name: str = "line_value") -> DataFrame:
@@ -56,16 +65,17 @@ def min_max_scale(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity"
     return joined.select(*df.columns, *scaled)
 
 
-def customer_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def customer_features(orders: DataFrame, lines: DataFrame, value: Column | None = None) -> DataFrame:
     """Per customer with lines: distinct orders, total spend, mean line value,
-    and days from their last order to the dataset's last order.
+    and days from their last order to the dataset's last order. A line is worth
+    ``value``, or else what its price, quantity and discount give.
 
     Lines are reduced to per-order sums before meeting the orders, so the
     join carries one row per order, and the hot customer's groups are
     combined map-side.
     """
-    per_order = (lines.groupBy("order_id").agg(F.sum(line_value_expr()).alias("value_sum"),
-                                               F.count(line_value_expr()).alias("value_n"),
+    value = line_value_expr() if value is None else value
+    per_order = (lines.groupBy("order_id").agg(F.sum(value).alias("value_sum"), F.count(value).alias("value_n"),
                                                F.count(F.lit(1)).alias("line_n")))
     joined = orders.select("order_id", "customer_code").where(F.col("customer_code").isNotNull()) \
         .join(per_order, "order_id")

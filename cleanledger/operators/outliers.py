@@ -72,8 +72,8 @@ def _fences_of(quartiles: DataFrame, cols: Sequence[str], k: float) -> DataFrame
     return q.select("*", *extra)
 
 
-def _outside(c: str):
-    return (_x(c) < F.col(f"{c}__lower")) | (_x(c) > F.col(f"{c}__upper"))
+def _outside(c: str, slack: float = 0.0):
+    return (_x(c) < F.col(f"{c}__lower") - slack) | (_x(c) > F.col(f"{c}__upper") + slack)
 
 
 def _iqr_table(df: DataFrame, table: str, cols: Sequence[str], f: DataFrame) -> DataFrame:
@@ -214,10 +214,11 @@ def outlier_impact(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str
 
 
 def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, method: str = "exact",
-                  suffix: str = "_is_outlier") -> DataFrame:
-    """Adds one boolean per column: strictly outside its fences (NULL gives false). Keeps every row."""
+                  suffix: str = "_is_outlier", slack: float = 0.0) -> DataFrame:
+    """Adds one boolean per column: more than ``slack`` outside its fences (NULL gives false). Keeps
+    every row."""
     j = attach(df, fences(df, cols, k, method))
-    return j.select(*df.columns, *[F.coalesce(_outside(c), F.lit(False)).alias(f"{c}{suffix}") for c in cols])
+    return j.select(*df.columns, *[F.coalesce(_outside(c, slack), F.lit(False)).alias(f"{c}{suffix}") for c in cols])
 
 
 def outlier_flag_summary(dataset: Mapping[str, DataFrame], targets: Sequence[tuple[str, str]] = FLAG_TARGETS,

@@ -1,36 +1,25 @@
-"""The whole preparation job: raw tables in, cleaned tables, customer features
-and a validation audit out.
+"""The whole preparation of the sales dataset: raw tables in; finished tables, customer
+features and a validation audit out.
 
-Stages run in this order:
-
-1. turn missing-value tokens into NULL;
-2. fill category descriptions from a lookup and per-column constants;
-3. normalise the text of every table, then drop normalised duplicates;
-4. drop non-positive lines and image columns; fill supplier placeholders;
-5. impute line price and quantity by skewness; parse staff dates;
-6. standardise territory codes on both sides of the link;
-7. derive customer features;
-8. null out-of-range discounts and customer measures; repair negatives;
-9. flag outliers, then cap freight;
-10. keep a snapshot, repair date order, drop orphan lines and products;
-11. validate the snapshot and the cleaned tables.
-
-Tables are written as Parquet after stages 5, 9 and 10 and the audit after 11, so each later stage plans against stored files rather than an ever
-longer lineage, and a lost executor recomputes at most one stage.
+The large tables are prepared as ``finished`` describes. The small reference tables lose missing
+tokens, repeated rows and pictures and get their text and codes in one form. Customers are then
+measured on the finished orders and lines, and the eleven row rules are run on the tables as given
+and as finished. Every result is a table that the next run replaces.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import cleaning as C
 from ..operators import features as FE
 from ..operators import outliers as O
 from ..operators import validation as V
+from ..sources.versions import replace_table
+from . import finished
 
 # Category descriptions known by name.
 CATEGORY_DESCRIPTIONS = {"Preserves": "Jams and spreads", "Spices": "Spices and salts", "Bakery": "Baked goods"}
@@ -38,65 +27,45 @@ CATEGORY_DESCRIPTIONS = {"Preserves": "Jams and spreads", "Spices": "Spices and
 SUPPLIER_PLACEHOLDER_COLUMNS = ("contact_name", "contact_title", "city", "region")
 
 
-def _store(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    out = {}
-    for name, df in tables.items():
-        path = os.path.join(folder, name)
-        df.write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.schema(df.schema).parquet(path)
-    return out
+def _reference_tables(raw: Mapping[str, DataFrame], lookup: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Categories, carriers, regions and territories: described, tidied, coded and without repeats."""
+    d = {n: C.nullify_tokens(C.drop_columns(raw[n], ["picture"])) for n in
+         ("product_categories", "carriers", "territory_regions", "sales_territories", "staff_territories")}
+    d["product_categories"] = C.fill_from_lookup(d["product_categories"], "description", "category_name", lookup).drop("filled")
+    for t in ("sales_territories", "staff_territories"):
+        d[t] = C.standardize_codes(d[t], "territory_id")
+    return {n: C.normalize_text(df, exclude=("territory_id",)).distinct() for n, df in d.items()}
 
 
-def clean_dataset(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str,
+def clean_dataset(raw: Mapping[str, DataFrame], out_dir: str,
                   lookup: Mapping[str, str] = CATEGORY_DESCRIPTIONS) -> dict[str, DataFrame]:
-    """Run every stage; returns the cleaned tables plus ``customer_features``,
-    ``rule_summary`` (before and after) and ``invalid_records``."""
-    d = {n: C.nullify_tokens(df) for n, df in raw.items()}                                    # 1
-    if "product_categories" in d:                                                            # 2
-        d["product_categories"] = C.fill_from_lookup(d["product_categories"], "description",
-                                                     "category_name", lookup).drop("filled")
-    for table, defaults in C.DEFAULT_FILLS.items():
-        if table in d:
-            d[table] = C.fill_constants(d[table], defaults)
-    d = {n: C.dedupe_normalized(C.normalize_text(df)) for n, df in d.items()}                # 3
-    if "order_lines" in d:                                                                   # 4
-        d["order_lines"] = C.drop_nonpositive(d["order_lines"])
-    for t in ("product_categories", "staff"):
-        if t in d:
-            d[t] = C.drop_columns(d[t], ["picture", "photo"])
-    if "supplier_firms" in d:
-        d["supplier_firms"] = C.fill_placeholders(d["supplier_firms"], SUPPLIER_PLACEHOLDER_COLUMNS)
-    if "order_lines" in d:                                                                   # 5
-        d["order_lines"] = C.impute_by_skew(d["order_lines"])
-    if "staff" in d:
-        d["staff"] = C.standardize_dates(d["staff"], ["birth_date", "hire_date"])
-    d = _store(spark, d, os.path.join(out_dir, "stage5"))
-    for t in ("sales_territories", "staff_territories"):                                     # 6
-        if t in d:
-            d[t] = C.standardize_codes(d[t], "territory_id")
-    feats = FE.customer_features(d["customer_orders"], d["order_lines"])                     # 7
-    d["order_lines"] = C.nullify_out_of_range(d["order_lines"], "discount", 0.0, 1.0)        # 8
-    feats = C.nullify_out_of_range(feats, "total_orders", 0, None, lo_inclusive=False)
-    feats = C.nullify_out_of_range(feats, "total_spend", 0, None, lo_inclusive=False)
-    d["catalog_products"] = C.repair_negatives(d["catalog_products"],
-                                               zero=("units_in_stock", "units_on_order", "reorder_level"))
-    d["customer_orders"] = C.repair_negatives(d["customer_orders"], absolute=("freight",))
-    d["order_lines"] = O.flag_outliers(d["order_lines"], ["unit_price", "quantity", "discount"])   # 9
-    d["customer_orders"] = O.flag_outliers(d["customer_orders"], ["freight"])
-    d["catalog_products"] = O.flag_outliers(d["catalog_products"], ["units_in_stock", "reorder_level"])
-    feats = O.flag_outliers(feats, ["total_orders", "total_spend"])
-    d["customer_orders"] = O.winsorize(d["customer_orders"], "freight", out="__capped") \
-        .withColumn("freight", F.col("__capped")).drop("__capped")
-    d["customer_features"] = feats
-    d = _store(spark, d, os.path.join(out_dir, "stage9"))
-    snapshot = dict(d)                                                                       # 10
-    d["customer_orders"] = C.repair_date_order(d["customer_orders"])
-    d["order_lines"] = FE.with_line_value(C.drop_orphans(d["order_lines"], d["customer_orders"], "order_id"))
-    d["catalog_products"] = C.drop_orphans(d["catalog_products"], d["product_categories"], "category_id")
-    d = _store(spark, d, os.path.join(out_dir, "cleaned"))
-    audit = {"rule_summary": V.validation_before_after(snapshot, d),                         # 11
-             "invalid_records": V.invalid_records(d, label="after")}
-    return d | _store(spark, audit, os.path.join(out_dir, "audit"))
+    """Prepare every table of ``raw`` under ``out_dir``; returns the finished tables plus
+    ``customer_features``, ``rule_summary`` (before and after) and ``invalid_records`` (after)."""
+    d = {n: replace_table(df, f"{out_dir}/{n}") for n, df in _reference_tables(raw, lookup).items()}
+    lines, orders = raw["order_lines"], raw["customer_orders"]
+    d["customer_orders"] = finished.finished_orders(orders, f"{out_dir}/customer_orders")
+    d["order_lines"] = finished.finished_order_lines(lines, orders, f"{out_dir}/order_lines")
+    d["catalog_products"] = finished.finished_products(raw["catalog_products"], d["product_categories"], f"{out_dir}/catalog_products")
+    d["customer_accounts"] = finished.finished_customers(raw["customer_accounts"], f"{out_dir}/customer_accounts")
+    d["supplier_firms"] = finished.finished_suppliers(raw["supplier_firms"], f"{out_dir}/supplier_firms")
+    d["staff"] = finished.finished_staff(raw["staff"], f"{out_dir}/staff")
+    people = FE.customer_features(d["customer_orders"], d["order_lines"], F.col("order_value"))
+    for measure in ("total_orders", "total_spend"):
+        people = C.nullify_out_of_range(people, measure, 0, None, lo_inclusive=False)
+    people = replace_table(people, f"{out_dir}/customer_measures")
+    d["customer_features"] = replace_table(O.flag_outliers(people, ["total_orders", "total_spend"]), f"{out_dir}/customer_features")
+    audit = {"rule_summary": V.validation_before_after(raw, d), "invalid_records": V.invalid_records(d, label="after")}
+    return d | {n: replace_table(df, f"{out_dir}/audit/{n}") for n, df in audit.items()}
+
+
+def deduplicate_dataset(raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write every table without its repeated rows, and report how many each lost."""
+    report = []
+    for name, df in raw.items():
+        before, after = df.count(), replace_table(C.drop_repeated_rows(df), f"{out_dir}/{name}").count()
+        report.append((name, before, before - after, after))
+    return next(iter(raw.values())).sparkSession.createDataFrame(
+        report, "table_name string, rows_before long, rows_removed long, rows_after long")
 
 
 def cleaned_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -71,3 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder that does not exist yet, under the shared scratch root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a table that each run replaces, under the shared scratch root."""
+    return os.path.join(checkpoint_root(spark), "tables", name)

@@ -1,13 +1,12 @@
-"""Writers: CSV export, replicated and clustered order tables, replaced tables.
+"""Writers: CSV export, replicated and clustered order tables.
 
-Every writer targets a folder the caller names; none of them ever writes
-over a folder it reads from. A table is replaced only if this process made
-its folder: the first write to a folder fails if anything is already there,
-so no folder that came from elsewhere is ever emptied.
+Every writer targets a new folder the caller names and fails if anything is
+already there. Tables that later runs replace are in ``versions``.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Mapping, Sequence
 
@@ -28,19 +27,10 @@ def input_paths(df: DataFrame) -> list[str]:
         return []
 
 
-# Table folders written by this process; only these may be replaced.
-_MADE_HERE: set[str] = set()
-
-
-def _write_replacing(df: DataFrame, target: str) -> None:
-    """Write ``df`` as Parquet to ``target``, replacing it only when this
-    process wrote it before; a folder found in place is never overwritten."""
-    key = os.path.abspath(target.replace("file:", "")) if "://" not in target else target
-    if key in _MADE_HERE:
-        df.write.mode("overwrite").parquet(target)
-    else:
-        df.write.mode("errorifexists").parquet(target)
-        _MADE_HERE.add(key)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return it read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def drop_binary(df: DataFrame) -> DataFrame:
@@ -102,14 +92,13 @@ def replicate_rows(df: DataFrame, factors: Sequence[int] = (10, 10, 7)) -> DataF
     return df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("__copy")).drop("__copy")
 
 
-def create_and_append(df: DataFrame, target: str) -> DataFrame:
-    """Replace ``target`` by an empty table with ``df``'s schema, append ``df``,
-    and return the table as read back. ``target`` must be new or a folder this
-    process wrote."""
-    spark = df.sparkSession
-    _write_replacing(df.limit(0), target)
-    df.write.mode("append").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+# The key sets that lookups of orders filter on: by employee and period, by destination, by
+# customer and period, and by customer alone.
+ORDER_LOOKUP_KEYS = (("employee_id", "order_date"), ("ship_country", "ship_city", "freight"),
+                     ("customer_code", "order_date"), ("customer_code",))
+
+# Rows a task sorts and writes as one file.
+ROWS_PER_FILE = 2_000_000
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None,
@@ -120,11 +109,12 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: i
     Parquet min/max statistics let filters on leading keys skip files and
     row groups. A hash of the whole row is the last range key: rows sharing
     one hot key value spread over several files instead of one task, and the
-    hash is deterministic, so a retried task writes the same split. Returns
-    the table as read back.
+    hash is deterministic, so a retried task writes the same split. There is
+    one file per ``ROWS_PER_FILE`` rows unless ``partitions`` says otherwise.
+    Returns the table as read back.
     """
     spark = df.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    n = partitions or max(1, math.ceil(df.count() / ROWS_PER_FILE))
     order = [F.col(k).asc_nulls_first() for k in keys]
     tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__tie")
     clustered = df.select("*", tie).repartitionByRange(n, *order, F.col("__tie")) \
@@ -136,13 +126,6 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: i
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
-def replace_table(df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` to ``target``, replacing an earlier write of this process;
-    return it read back. A folder this process did not write is never replaced."""
-    _write_replacing(df, target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
-
-
 def approved_items(items: DataFrame) -> DataFrame:
     """Intake rows approved for stock: quality_approval exactly 'Approved'."""
     return items.where(F.col("quality_approval") == "Approved")

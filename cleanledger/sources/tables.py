@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -101,39 +101,82 @@ def nullify_tokens(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     ])
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast each declared column to its type with ``try_cast``; unreadable values become NULL.
+# Text read as a date or time starts with a whole date; casts alone would also take '2019'.
+WHOLE_DATE = r"^\s*[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"
 
-    Integers are read through a decimal so '6.0' becomes 6 rather than NULL.
-    """
+
+def _typed_text(c: Column, to: T.DataType) -> Column:
+    """Text as a value of the declared type; NULL where it can't be read as one.
+
+    Integers are read through a decimal, so '6.0' is 6, but '6.5' is no integer. NaN is missing."""
+    if isinstance(to, (T.IntegerType, T.LongType)):
+        n = F.trim(c).try_cast("decimal(38,10)")
+        return F.when(n == F.floor(n), n.try_cast(to))
+    if isinstance(to, (T.DateType, T.TimestampNTZType, T.TimestampType)):
+        return F.when(c.rlike(WHOLE_DATE), c.try_cast(to))
+    if isinstance(to, T.DoubleType):
+        return F.nanvl(c.try_cast(to), F.lit(None).cast(to))
+    return c.try_cast(to)
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns in their declared types. Unreadable values become NULL, and so do
+    columns that ``df`` lacks."""
     cols = []
     for f in schema.fields:
         if f.name not in df.columns:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-            continue
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.IntegerType, T.LongType)) and isinstance(df.schema[f.name].dataType, T.StringType):
-            c = F.trim(c).try_cast("decimal(38,10)").try_cast(f.dataType)
+            c = F.lit(None).cast(f.dataType)
+        elif isinstance(df.schema[f.name].dataType, T.StringType):
+            c = _typed_text(F.col(f"`{f.name}`"), f.dataType)
         else:
-            c = c.try_cast(f.dataType)
+            c = F.col(f"`{f.name}`").try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             tokens=MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
-    """Headed UTF-8 CSV with standard quoting (doubled quotes), read as text,
-    missing tokens made NULL, then cast to ``schema`` when given.
+def broken_line_files(spark: SparkSession, path: str) -> list[str]:
+    """The files under ``path`` in which a quoted cell holds a line break.
 
-    ``multi_line`` allows quoted line breaks but makes each file one split.
+    Quotes inside cells are doubled, so a whole record has an even number of quotes, and a
+    line with an odd number starts or ends a cell that goes on over the line's end.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-           .option("multiLine", multi_line).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", None).option("emptyValue", "")
-           .csv(path))
-    raw = nullify_tokens(raw, tokens)
-    return conform_schema(raw, schema) if schema is not None else raw
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    return [r.file for r in lines.where(quotes % 2 == 1).select("file").distinct().collect()]
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, tokens=MISSING_TOKENS) -> DataFrame:
+    """A headed UTF-8 CSV file, or a folder of them, in the declared column types.
+
+    Cells may be quoted, with inner quotes doubled, and may hold line breaks; a byte-order mark
+    is skipped. Missing tokens and cells that can't be read as their type become NULL, columns
+    are found by name in the header, and a file with only a header gives no rows.
+
+    Files are first searched for cells with line breaks. Only those that have some are read by
+    one task each; all others are split, however large they are.
+    """
+    def read(paths: str | list[str], multi_line: bool) -> DataFrame:
+        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths))
+        return conform_schema(nullify_tokens(raw, tokens), schema)
+
+    broken = broken_line_files(spark, path)
+    if not broken:
+        return read(path, False)
+    names = spark.read.format("binaryFile").load(path).select("path")
+    whole = [r.path for r in names.collect() if r.path not in set(broken)]
+    return read(broken, True).unionByName(read(whole, False)) if whole else read(broken, True)
+
+
+def load_csv_dataset(spark: SparkSession, folder: str, names: Iterable[str] = ALL_TABLES) -> dict[str, DataFrame]:
+    """The named tables of a folder of delivered CSV files (``name.csv``, a file or a folder of
+    parts) in their declared types. Binary columns are not delivered and left out."""
+    return {n: read_csv(spark, os.path.join(folder, f"{n}.csv"), text_schema(n)) for n in names}
+
+
+def text_schema(name: str) -> T.StructType:
+    """The declared columns of a table that text files can hold."""
+    return T.StructType([f for f in SCHEMAS[name].fields if not isinstance(f.dataType, T.BinaryType)])
 
 
 def load_raw_dataset(spark: SparkSession, root: str, names: Iterable[str] = ALL_TABLES,

@@ -18,7 +18,7 @@ from cleanledger.functions import stats
 from cleanledger.functions.columns import parse_date, round_half_away, title_case
 from cleanledger.operators import cleaning, features, outliers, validation
 from cleanledger.plans import reports
-from cleanledger.sources import files
+from cleanledger.sources import files, versions
 
 
 def _col(spark, values, name="x", typ="double"):
@@ -357,7 +357,7 @@ def test_clean_dataset_repairs_what_it_promises(spark, tmp_path):
     from cleanledger.sources.tables import SALES_TABLES, read_table
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     raw = {n: read_table(spark, root, n) for n in SALES_TABLES}
-    out = preparation.clean_dataset(spark, raw, str(tmp_path / "prep"))
+    out = preparation.clean_dataset(raw, str(tmp_path / "prep"))
     after = {(r["table_name"], r["rule"]): r["invalid_count"]
              for r in out["rule_summary"].where(F.col("label") == "after").collect()}
     for rule in [("order_lines", "nonpositive_quantity"), ("order_lines", "discount_out_of_range"),
@@ -372,7 +372,18 @@ def test_clean_dataset_repairs_what_it_promises(spark, tmp_path):
     for name in ("customer_orders", "product_categories", "carriers", "territory_regions"):
         assert out[name].distinct().count() == out[name].count(), name
     assert all((tmp_path / "prep" / "audit" / name).is_dir() for name in ("rule_summary", "invalid_records"))
-    assert "line_value" in lines.columns
+    assert lines.where("discount IS NULL").count() > 0 == lines.where("order_value IS NULL").count()
+    assert {r.home_page for r in out["supplier_firms"].collect()} <= {r.home_page for r in raw["supplier_firms"].collect()} | {"No Website"}
+    assert out["customer_features"].where("total_spend > 0").count() > 0
+
+
+def test_deduplicating_twice_removes_nothing_more(spark):
+    from cleanledger.sources.tables import SALES_TABLES, read_table
+    for name in SALES_TABLES:
+        df = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), name)
+        once = cleaning.drop_repeated_rows(df).cache()
+        assert cleaning.drop_repeated_rows(once).count() == once.count() <= df.count()
+        assert once.exceptAll(df).count() == 0, "stored values changed"
 
 
 def test_invoice_totals_with_one_hot_order(spark):
@@ -406,19 +417,19 @@ def test_invoice_totals_with_one_hot_order(spark):
     assert Counter((r[0], r[1], round(r[2], 6)) for r in rows) == expected
 
 
-def test_replace_only_folders_this_process_wrote(spark, tmp_path):
+def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     b = spark.createDataFrame([(3,)], "x int")
-    target = str(tmp_path / "t")
-    assert sorted(r.x for r in files.replace_table(a, target).collect()) == [1, 2]
-    assert [r.x for r in files.replace_table(b, target).collect()] == [3]
-    assert sorted(r.x for r in files.create_and_append(a, target).collect()) == [1, 2]
     found = tmp_path / "found"
     found.mkdir()
     (found / "keep.txt").write_text("not written by the library")
-    with pytest.raises(Exception):
-        files.replace_table(a, str(found))
+    for target in (str(tmp_path / "t"), str(found)):
+        assert sorted(r.x for r in versions.replace_table(a, target).collect()) == [1, 2]
+        assert [r.x for r in versions.replace_table(b, target).collect()] == [3]
+        assert sorted(r.x for r in versions.create_and_append(a, target).collect()) == [1, 2]
     assert (found / "keep.txt").read_text() == "not written by the library"
+    with pytest.raises(Exception):
+        files.write_table(a, str(found))
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
