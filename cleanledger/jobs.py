@@ -16,10 +16,12 @@ from .operators import outliers as out
 from .operators import profiling as prof
 from .operators import validation as val
 from .plans import analytics as qa
+from .plans import baskets
 from .plans import finished as fin
 from .plans import kpis as kp
 from .plans import preparation as prep
 from .plans import reports as rp
+from .plans import teams, trends
 from .session import checkpoint_root, new_output_dir, table_dir
 from .sources import files, versions, views
 from .sources import tables as tbl
@@ -687,3 +689,30 @@ def date_sequence_counts(spark: SparkSession, root: str) -> DataFrame:
 def orphan_line_sample(spark: SparkSession, root: str) -> DataFrame:
     """A few order lines whose order does not exist."""
     return val.orphan_sample(*_t(spark, root, "order_lines", "customer_orders"), "order_id")
+
+
+# ---- growth, customers, teams and baskets -------------------------------------------
+
+def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.monthly_sales_trend(*_t(spark, root, "customer_orders", "order_lines"))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return trends.cohort_retention(read_table(spark, root, "customer_orders"))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return trends.rfm_scores(*_t(spark, root, "customer_orders", "order_lines"))
+
+
+def team_sales(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_sales(*_t(spark, root, "staff", "customer_orders", "order_lines"))
+
+
+def sales_region_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return teams.sales_region_coverage(*_t(spark, root, "territory_regions", "sales_territories", "staff_territories",
+                                           "staff", "customer_orders", "order_lines"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(read_table(spark, root, "order_lines"))
