@@ -19,6 +19,7 @@ from .plans import analytics as qa
 from .plans import baskets
 from .plans import finished as fin
 from .plans import kpis as kp
+from .plans import model, planning
 from .plans import preparation as prep
 from .plans import reports as rp
 from .plans import teams, trends
@@ -716,3 +717,38 @@ def sales_region_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.products_bought_together(read_table(spark, root, "order_lines"))
+
+
+# ---- planning and reporting model -----------------------------------------------------
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return planning.demand_forecast(*_t(spark, root, "customer_orders", "order_lines"))
+
+
+def customer_lapse_flags(spark: SparkSession, root: str) -> DataFrame:
+    return planning.customer_lapse_flags(read_table(spark, root, "customer_orders"))
+
+
+def order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return planning.order_backlog(read_table(spark, root, "customer_orders"))
+
+
+def suspected_double_orders(spark: SparkSession, root: str) -> DataFrame:
+    return planning.suspected_double_orders(*_t(spark, root, "customer_orders", "order_lines"))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    return model.sales_cube(*_t(spark, root, "customer_orders", "order_lines"))
+
+
+def sales_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The facts of the reporting model, whose tables each run replaces."""
+    finished = {"order_lines": finished_order_lines, "customer_orders": finished_orders, "customer_accounts": finished_customers,
+                "catalog_products": finished_products, "staff": finished_staff}
+    return model.sales_star_schema({name: job(spark, root) for name, job in finished.items()},
+                                   read_table(spark, root, "carriers"), table_dir(spark, "star"))
+
+
+def order_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of an order that its preparation changed."""
+    return model.order_change_log(read_table(spark, root, "customer_orders"), finished_orders(spark, root))
