@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from cleanledger.llm.language_id import document_languages, predict_language, train_languages
 from cleanledger.llm.quality import document_quality, judge_documents
 from cleanledger.llm.text import in_training_fold
-from cleanledger.llm.toxicity import document_toxicity, score_toxicity, train_toxicity
+from cleanledger.llm.toxicity import THRESHOLD, document_toxicity, score_toxicity, train_toxicity
 from tests.conftest import sf_dir
 
 
@@ -28,6 +30,20 @@ def test_toxicity_of_odd_rows(spark, docs, no_docs):
     assert score_toxicity(docs, nothing).where("toxicity < 0.5").count() == docs.count()
 
 
+def test_rare_toxic_documents_are_flagged(spark):
+    """One document in 500 is marked toxic, by words made up here."""
+    rng = random.Random(17)
+    words = [f"{a}{b}word" for a in "bcdfghjklm" for b in "aeiou"]
+    rows = [(i, " ".join(rng.choices(words, k=40) + (["grubbel", "snorfit", "dwazzle"] * 4 if i % 500 == 0 else [])), int(i % 500 == 0))
+            for i in range(12000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    model = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    scored = score_toxicity(table, model).where(~in_training_fold(table["doc_id"])).toPandas()
+    flagged = scored["toxicity"] >= THRESHOLD
+    assert scored["toxic"].sum() >= 4
+    assert (flagged == (scored["toxic"] == 1)).all()
+
+
 def test_toxicity_counts_all_labelled_documents(spark):
     rows = [(i, f"{i:04d} word", i % 2) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
