@@ -135,9 +135,9 @@ def profile_column(text: Column) -> Column:
 def train_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit on the documents (doc_id, text, lang) of the training fold that have a language
     and a text. Beyond ``most`` documents, a seeded share of each language is used, about
-    as many of each."""
+    as many of each. Rows that share an id count as one document."""
     known = docs.where(in_training_fold(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    counts = {r[0]: r[1] for r in known.groupBy("lang").agg(F.countDistinct("doc_id")).collect()}
     if not counts:
         return LanguageModel(Duels([]), {})
     each = max(20, most // len(counts))
@@ -145,7 +145,7 @@ def train_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Language
                                                "of_lang string, share double")
     draw = F.pmod(F.xxhash64(F.lit("language"), F.col("doc_id")), F.lit(1_000_000)) / 1_000_000
     sample = (known.join(F.broadcast(shares), F.col("lang") == F.col("of_lang")).where(draw < F.col("share"))
-              .select("lang", profile_column(F.col("text")).alias("profile")).toPandas())
+              .dropDuplicates(["doc_id", "lang"]).select("lang", profile_column(F.col("text")).alias("profile")).toPandas())
     x = np.stack([np.frombuffer(p, np.float32) for p in sample["profile"]])
     lang = sample["lang"].to_numpy(str)
     family = np.array([FAMILY_OF.get(v, "other") for v in lang])

@@ -182,8 +182,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                    .where("times > 1").select(F.col("anchor").alias("known"), (F.expr("least != most")).alias("varies")),
                    "reference-blocks")
     found = staged(blocks.join(index, F.col("anchor") == F.col("known"))
-                   .groupBy("row_id", "row_text_hash", "varies")
-                   .agg(F.collect_list("start").alias("at"), F.collect_list("windows").alias("n")), "factors")
+                   .groupBy("row_id", "row_text_hash", "varies").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
+                   .select("row_id", "row_text_hash", "varies", F.col("spans.start").alias("at"), F.col("spans.windows").alias("n")),
+                   "factors")
     edges = found.where("varies").drop("varies")
     windows = staged(rows.select("row_id", "row_text_hash", "text").join(edges, ["row_id", "row_text_hash"])
                      .select("row_id", "row_text_hash", "text", "at", "n")

@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cleanledger.llm import line_dedup
 from cleanledger.llm.embedding_dedup import link_vectors
 from cleanledger.llm.graph import components
+from cleanledger.llm.language_id import train_languages
 from cleanledger.llm.line_dedup import remove_repeated_lines
 from cleanledger.llm.simhash_dedup import BKTree, group_near_duplicates, keep_one_per_group, link_fingerprints
 from cleanledger.llm.substring_dedup import remove_repeated_passages
@@ -184,3 +186,18 @@ def test_lines_with_changed_words_are_found(spark):
     removed = {r.doc_id for r in got.where("size(removed_lines) > 0").collect()}
     assert removed <= set(range(150, 300))
     assert len(removed) >= 148
+
+
+def test_many_copies_of_one_row(spark):
+    """10,000 rows with the same id and text, made up here, and one very long text."""
+    text = "\n".join(f"line number {'abcdefghij'[i]} of some words" for i in range(10)) + "\n" + " ".join(f"w{i}" for i in range(60))
+    copies = spark.range(10_000).select(F.lit(7).cast("long").alias("doc_id"), F.lit(text).alias("text"), F.lit("en").alias("lang"))
+    passages = remove_repeated_passages(copies)
+    assert passages.select("n_removed", "kept", F.size("factors")).distinct().count() == 1
+    assert passages.where("n_removed = n_words").count() == 10_000
+    assert remove_repeated_lines(copies.select("doc_id", "text")).select("text").distinct().count() == 1
+    train_languages(copies)
+    rng = random.Random(12)
+    lines = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3)) for _ in range(15_000)]
+    out = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(lines + lines))], "doc_id long, text string")).first()
+    assert out.text.split("\n") == lines and len(out.removed_lines) == 15_000
