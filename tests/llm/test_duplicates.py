@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -136,6 +137,10 @@ def test_edit_distance_equals_the_plain_one():
         assert got == want if want <= most else got > most
 
 
+def allowed(a, b):
+    return (1 - line_dedup.SIMILARITY) * max(len(a), len(b)) + 1e-9
+
+
 def test_repeated_lines_equal_brute_force(spark, no_docs):
     rng = random.Random(8)
     lines = [" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(3, 40))) for _ in range(60)]
@@ -146,7 +151,7 @@ def test_repeated_lines_equal_brute_force(spark, no_docs):
     places = [p for p in places if p[2]]
     known = sorted({p[2] for p in places})
     pairs = [(i, j) for i in range(len(known)) for j in range(i)
-             if plain_edit_distance(known[i], known[j]) <= 0.2 * max(len(known[i]), len(known[j]))]
+             if plain_edit_distance(known[i], known[j]) <= allowed(known[i], known[j])]
     group = dict(zip(known, groups_of(len(known), pairs)))
     seen, gone = set(), {}
     for i, k, x in places:
@@ -165,27 +170,45 @@ def test_repeated_lines_equal_brute_force(spark, no_docs):
     assert remove_repeated_lines(no_docs).count() == 0
 
 
-def test_lines_with_changed_words_are_found(spark):
-    """Made-up lines of 5 to 60 words, each with a copy in which up to a sixth of the words differ."""
+@pytest.mark.parametrize("changed", ["words", "letters"])
+@pytest.mark.parametrize("words", [(8, 16), (30, 90)])
+def test_changed_lines_are_found(spark, changed, words):
+    """Made-up lines, each with a copy in which whole words or single letters differ, as many as the
+    promised similarity allows. Nine of ten are found, and no line without such a copy goes."""
     rng = random.Random(21)
 
-    def word():
-        return "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randrange(2, 11)))
+    def word(least=2):
+        return "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randrange(least, 11)))
 
     lines, copies = [], []
-    while len(lines) < 150:
-        words = [word() for _ in range(rng.randrange(5, 61))]
-        other = list(words)
-        for k in rng.sample(range(len(words)), max(1, len(words) // 6)):
-            other[k] = word()
-        a, b = " ".join(words), " ".join(other)
-        if plain_edit_distance(a.encode(), b.encode()) <= 0.2 * max(len(a), len(b)):
+    while len(lines) < 200:
+        a = " ".join(word() for _ in range(rng.randrange(*words)))
+        edits, b = rng.randint(1, max(1, int(allowed(a, a)))), list(a)
+        if changed == "letters":
+            for k in rng.sample([k for k, c in enumerate(a) if c != " "], edits):
+                b[k] = "z"
+            b = "".join(b)
+        else:
+            own = a.split()
+            k = min(range(len(own)), key=lambda k: (abs(len(own[k]) - edits), k))
+            b = " ".join([*own[:k], "z" * len(own[k]), *own[k + 1:]])
+        if plain_edit_distance(a, b) <= allowed(a, b):
             lines.append(a)
             copies.append(b)
-    got = remove_repeated_lines(spark.createDataFrame(enumerate(lines + copies), "doc_id long, text string"))
+    alone = [" ".join(word(6) for _ in range(20)) for _ in range(100)]
+    got = remove_repeated_lines(spark.createDataFrame(enumerate(lines + copies + alone), "doc_id long, text string"))
     removed = {r.doc_id for r in got.where("size(removed_lines) > 0").collect()}
-    assert removed <= set(range(150, 300))
-    assert len(removed) >= 148
+    assert removed <= set(range(200, 400))
+    assert len(removed) >= 180
+
+
+def test_large_groups_of_lines_are_shared_out(spark):
+    """Made-up lines with one changed letter stay one group, however few lines a task may compare."""
+    rng = random.Random(4)
+    base = " ".join("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(30))
+    texts = [base[:k] + "z" + base[k + 1:] for k in range(0, 200, 2)]
+    got = remove_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), tile_lines=16)
+    assert {r.doc_id: r.text for r in got.collect()} == {i: "" if i else t for i, t in enumerate(texts)}
 
 
 def test_many_copies_of_one_row(spark):
