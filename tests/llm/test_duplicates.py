@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from cleanledger.llm.graph import components
 from cleanledger.llm.language_id import train_languages
 from cleanledger.llm.line_dedup import remove_repeated_lines
 from cleanledger.llm.simhash_dedup import BKTree, group_near_duplicates, keep_one_per_group, link_fingerprints
+from cleanledger.llm.staging import staged
 from cleanledger.llm.substring_dedup import remove_repeated_passages
 
 
@@ -202,6 +204,41 @@ def test_changed_lines_are_found(spark, changed, words):
     assert len(removed) >= 180
 
 
+def test_few_edits_in_any_order_are_counted():
+    """Made-up bytes of three letters, where edits overlap in many ways."""
+    rng = random.Random(3)
+    for _ in range(1500):
+        a, b, most = bytes(rng.choices(b"abc", k=rng.randrange(20))), bytes(rng.choices(b"abc", k=rng.randrange(20))), rng.randrange(12)
+        distance = plain_edit_distance(a, b)
+        assert min(line_dedup.edit_distance(a, b, most), most + 1) == min(distance, most + 1)
+
+
+def test_keys_of_large_groups_are_shared_out(spark):
+    """Made-up lines with one changed letter, more than a task may search for near fingerprints."""
+    rng = random.Random(5)
+    base = " ".join("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(30))
+    texts = [base[:k] + "z" + base[k + 1:] for k in range(0, 200, 2)]
+    got = remove_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), tile_lines=1)
+    assert {r.doc_id: r.text for r in got.collect()} == {i: "" if i else t for i, t in enumerate(texts)}
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    """A written step needs its shuffle no more, so the disk holds one step's at a time."""
+    def shuffle_files():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = shuffle_files()
+    rows = staged(spark.range(1000).repartition(7), "repartitioned")
+    for _ in range(50):
+        left = {f for f in shuffle_files() - before if f.endswith(".data")}
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
+    assert rows.count() == 1000
+
+
 def test_large_groups_of_lines_are_shared_out(spark):
     """Made-up lines with one changed letter stay one group, however few lines a task may compare."""
     rng = random.Random(4)
