@@ -191,9 +191,18 @@ def _meaning(f: T.StructField) -> Column:
 
 def drop_repeated_rows(df: DataFrame) -> DataFrame:
     """One row of each group that says the same, however its text is cased or spaced; the row that
-    stays keeps its stored values. Missing tokens and NaN count as NULL, and NULLs are equal."""
-    keys = {f"same_{i}": _meaning(f) for i, f in enumerate(df.schema.fields)}
-    return df.select("*", *[k.alias(name) for name, k in keys.items()]).dropDuplicates(list(keys)).select(*df.columns)
+    stays keeps its stored values. Missing tokens and NaN count as NULL, and NULLs are equal.
+
+    All text is compared by one SHA-256 digest and other values as they stand, so the rows move
+    once to find their equals, not beside a second copy of themselves.
+    """
+    text = [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    real = [f for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    keys = {f"same_{f.name}": _meaning(f) for f in real}
+    if text:
+        keys["same_text"] = F.unhex(F.sha2(F.to_json(F.struct(*[_meaning(f).alias(f.name) for f in text])), 256))
+    others = [f.name for f in df.schema.fields if f not in text + real]
+    return df.select("*", *[k.alias(name) for name, k in keys.items()]).dropDuplicates([*others, *keys]).select(*df.columns)
 
 
 def nonpositive_rows(df: DataFrame, cols: Sequence[str] = ("unit_price", "quantity")) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cleanledger.functions.columns import is_missing_text
+from cleanledger.operators.cleaning import drop_repeated_rows
 from cleanledger.plans import finished
 from cleanledger.sources import versions
 from cleanledger.sources.tables import read_table
@@ -76,3 +78,13 @@ def test_order_log_counts_emptied_dates_and_filled_regions(spark, tmp_path, wher
     assert counts["emptied_shipped_date"] == single.where("shipped_date < order_date").count() > 0
     assert counts["emptied_required_date"] == single.where("required_date < order_date").count()
     assert counts["filled_ship_region"] == single.where(is_missing_text("ship_region")).count()
+
+
+def test_repeated_rows_are_found_by_a_digest_of_their_text(spark):
+    """Rows move without a second copy of their text, and no two different rows are taken for one."""
+    rows = [("a", "b c", 1.0, 1), (" A", "B  c", 1.0, 1), ("a", None, 1.0, 1), (None, "a", 1.0, 1), ("a", "N/A", float("nan"), 1),
+            ("a", None, None, 1), ("a", "b c", 0.0, 1), ("a", "b c", -0.0, 1), ("a", "b c", 1.0, 2), ('a","y":"b', None, 1.0, 1)]
+    single = drop_repeated_rows(spark.createDataFrame(rows, "x string, y string, v double, n int"))
+    assert single.count() == 7
+    plan = single._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"same_[a-z0-9]+", plan)) == {"same_text", "same_v"}
