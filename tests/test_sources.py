@@ -109,3 +109,27 @@ def test_clustered_copies_grow_in_files_not_in_file_size(spark, tmp_path, monkey
     back = files.write_clustered(df, str(tmp_path / "c"), ["k", "id"])
     sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 1000 and len(sizes) >= 8 and max(sizes) < 250
+
+
+def test_rows_are_dealt_evenly_before_they_are_repeated(spark, tmp_path):
+    path, size = str(tmp_path / "one-row-group"), "spark.sql.files.maxPartitionBytes"
+    spark.range(20_000).coalesce(1).write.parquet(path)
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2000")
+    try:
+        made = files.replicate_rows(spark.read.parquet(path), (2, 3)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sum(r["count"] for r in made) == 120_000
+    assert max(r["count"] for r in made) < 2 * 120_000 / spark.sparkContext.defaultParallelism
+
+
+def test_repeated_rows_are_clustered_before_they_are_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 100)
+    df = spark.range(90).select(F.when(F.col("id") % 7 > 0, F.col("id") % 7).alias("k"), "id")
+    back = files.write_clustered(df, str(tmp_path / "c"), ["k"], factors=(2, 5))
+    assert sorted(r["id"] for r in back.collect()) == sorted(list(range(90)) * 10)
+    by_file = {}
+    for r in back.withColumn("f", F.input_file_name()).collect():
+        by_file.setdefault(r["f"], []).append(-1 if r["k"] is None else r["k"])
+    assert len(by_file) > 4 and all(keys == sorted(keys) for keys in by_file.values())
