@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import line_value, parse_date, round_half_away
+from ..functions.partitions import spread
 from ..functions.stats import attach, one_way_anova
 
 # Destination countries the freight reports treat as "the Americas".
@@ -274,8 +275,8 @@ FROM order_lines WHERE quantity IS NOT NULL AND discount IS NOT NULL
 
 
 def _lines_with_orders(lines: DataFrame, orders: DataFrame, cols: Sequence[str]) -> DataFrame:
-    o = unique_orders(orders.select("order_id", *cols))
-    return lines.select("order_id", "discount").join(o, "order_id")
+    lines, orders = spread(["order_id"], lines.select("order_id", "discount"), orders.select("order_id", *cols))
+    return lines.join(unique_orders(orders), "order_id")
 
 
 def eta_by_employee(lines: DataFrame, orders: DataFrame) -> DataFrame:
