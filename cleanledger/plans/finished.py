@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext
 from ..functions.columns import strip_ws
+from ..functions.partitions import spread
 from ..operators import cleaning as C
 from ..operators import features as FE
 from ..operators import outliers as O
@@ -83,13 +84,15 @@ def finished_order_lines(lines: DataFrame, orders: DataFrame, target: str) -> Da
     it. Orphans go last: until then they count in all statistics.
     """
     changes = Changes(lines)
-    known = changes.after(C.missing_numbers(lines).distinct(), "duplicate")
+    [known] = spread(lines.columns, C.missing_numbers(lines))
+    known = changes.after(known.distinct(), "duplicate")
     known = changes.after(C.drop_nonpositive(known), "nonpositive", filled=("discount", "unit_price", "quantity"))
     known = _between(C.fill_constants(known, {"discount": 0}), "lines-known")
     valued = FE.min_max_scale(FE.with_line_value(C.impute_by_skew(known), "order_value"))
     valued = _between(C.nullify_out_of_range(valued, "discount", 0.0, 1.0), "lines-valued")
     flagged = O.flag_outliers(valued, ["unit_price", "quantity", "discount"], slack=FENCE_SLACK)
-    return replace_table(changes.after(C.drop_orphans(flagged, orders, "order_id"), "orphan"), target, changes)
+    flagged, known_orders = spread(["order_id"], flagged, orders.select("order_id"))
+    return replace_table(changes.after(C.drop_orphans(flagged, known_orders, "order_id"), "orphan"), target, changes)
 
 
 def finished_orders(orders: DataFrame, target: str) -> DataFrame:
