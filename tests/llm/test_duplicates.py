@@ -261,3 +261,16 @@ def test_many_copies_of_one_row(spark):
     lines = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3)) for _ in range(15_000)]
     out = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(lines + lines))], "doc_id long, text string")).first()
     assert out.text.split("\n") == lines and len(out.removed_lines) == 15_000
+
+
+def test_lines_of_one_language_are_told_apart():
+    """Lines made up of the same few syllables share most short runs of letters, but are no near
+    duplicates, so none of their texts has to be fetched; a line with one changed word is near."""
+    rng = random.Random(6)
+    syllables = ["".join(rng.choices("aeinorst", k=rng.randrange(2, 5))) for _ in range(100)]
+    lines = [" ".join("".join(rng.choices(syllables, k=2)) for _ in range(60)).encode() for _ in range(300)]
+    lines.append(lines[0].replace(b" ", b" zu", 1))
+    prints = line_dedup.fingerprints(lines).view(np.uint64)
+    i, j = np.triu_indices(len(lines), 1)
+    near = line_dedup._near_prints(prints, np.zeros(len(lines), int), i, j)
+    assert list(zip(i[near].tolist(), j[near].tolist())) == [(0, 300)]
