@@ -4,7 +4,10 @@ One model is counted on toxic documents and one on ordinary documents, over word
 stems (the first letters of each word), so that inflected forms share counts.
 Each discounts its bigrams and backs off to the class's continuation counts (in
 how many contexts a stem occurs), and those to continuation counts shared by
-both classes, which smooth expressions that are rare in one of them.
+both classes, which smooth expressions that are rare in one of them. A document counts
+a pair of successive stems once, so a text that repeats itself teaches no more than others.
+Every pair counts from its first document on: the more documents have it, the more its own
+probabilities count against those of its second stem.
 
 A text's evidence is the log-likelihood ratio of the two models per word, where a
 word counts only by how far its ratio exceeds a margin: smaller differences say
@@ -35,8 +38,8 @@ THRESHOLD = 0.7
 STEM_LETTERS = 4
 DISCOUNT = 0.75
 MARGIN = 1.5
-# A bigram has a probability of its own once it was seen this often.
-LEAST_BIGRAM = 1000
+# A pair found in this many documents counts half by itself, half by its second stem.
+PAIR_TRUST = 20
 PUNCTUATION = ".,;:!?\"'()[]"
 # Words whose stem a worker remembers.
 KNOWN_WORDS = 400_000
@@ -49,7 +52,8 @@ def stem(word: bytes) -> str:
 @dataclass
 class ToxicityModel:
     """``ratio``: log ratio of each stem's class probabilities, without regard to what
-    precedes it; ``pairs``: the same for frequent bigrams (first, second)."""
+    precedes it; ``pair_ratio``: the same for the bigrams ``pairs`` (first, second) whose evidence
+    differs from that of their second stem."""
 
     stems: dict[str, int]
     ratio: np.ndarray
@@ -87,8 +91,8 @@ class ToxicityModel:
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """(first, second, toxic, ordinary): how often each pair of successive stems occurs in
-    ``texts`` (text, toxic) of either class. The first word follows an empty stem."""
+    """(first, second, toxic, ordinary): how many ``texts`` (text, toxic) of either class have each
+    pair of successive stems. The first word follows an empty stem."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts, toxic = b.column("text").to_pylist(), b.column("toxic").to_pylist()
@@ -96,7 +100,7 @@ def count_pairs(texts: DataFrame) -> DataFrame:
                 counts: tuple[Counter, Counter] = (Counter(), Counter())
                 for t, label in zip(texts[i:j], toxic[i:j]):
                     stems = [stem(w) for w in words_of(t)]
-                    counts[label].update(zip(["", *stems], stems))
+                    counts[label].update(set(zip(["", *stems], stems)))
                 rows = [(*p, counts[1][p], counts[0][p]) for p in counts[0].keys() | counts[1].keys()]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
@@ -106,8 +110,11 @@ def count_pairs(texts: DataFrame) -> DataFrame:
             .groupBy("first", "second").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def kneser_ney(pairs: DataFrame, discount: float = DISCOUNT, least: int = LEAST_BIGRAM) -> ToxicityModel:
-    """The two class models of ``pairs`` as counted by ``count_pairs``, as log ratios."""
+def kneser_ney(pairs: DataFrame, discount: float = DISCOUNT, trust: float = PAIR_TRUST) -> ToxicityModel:
+    """The two class models of ``pairs`` as counted by ``count_pairs``, as log ratios.
+
+    Tasks work out the ratio of every pair; only pairs that change a text's evidence leave them.
+    """
     def kinds(name: str) -> Column:
         return F.count(F.when(F.col(name) > 0, 1))
 
@@ -117,26 +124,35 @@ def kneser_ney(pairs: DataFrame, discount: float = DISCOUNT, least: int = LEAST_
     size = len(stems) + 1
     shared = np.concatenate([[1.0], after["shared"].to_numpy() + 1.0])
     shared /= shared.sum()
-    frequent = pairs.where(F.col("toxic") + F.col("ordinary") >= least)
-    before = pairs.join(frequent.select("first").distinct(), "first", "left_semi").groupBy("first").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), kinds("toxic").alias("toxic_kinds"),
-        kinds("ordinary").alias("ordinary_kinds"))
-    two = frequent.toPandas().merge(before.toPandas(), on="first", suffixes=("", "_all"))
-    second = two["second"].map(stems).to_numpy(np.int64)
-    single, double = [], []
+    before = pairs.groupBy("first").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+                                        kinds("toxic").alias("toxic_kinds"), kinds("ordinary").alias("ordinary_kinds")).toPandas()
+    first = np.array([stems.get(s, 0) for s in before["first"]], np.int64)
+    models = {}
     for name in ("toxic", "ordinary"):
         n = np.concatenate([[0.0], after[name].to_numpy()])
         total = max(n.sum(), 1.0)
         lower = np.maximum(n - discount, 0) / total + max(discount * (n > 0).sum(), 1.0) / total * shared
-        all_ = np.maximum(two[f"{name}_all"].to_numpy(float), 1.0)
-        weight = np.where(two[f"{name}_all"] > 0, discount * two[f"{name}_kinds"] / all_, 1.0)
-        single.append(np.log(lower))
-        double.append(np.log(np.maximum(two[name].to_numpy() - discount, 0) / all_ + weight * lower[second]))
-    codes = two["first"].map(stems).fillna(0).to_numpy(np.int64) * size + second
-    order = np.argsort(codes)
-    ratio = single[0] - single[1]
+        followed, weight = np.ones(size), np.ones(size)
+        followed[first] = np.maximum(before[name], 1.0)
+        weight[first] = np.where(before[name] > 0, discount * before[f"{name}_kinds"] / followed[first], 1.0)
+        models[name] = lower, followed, weight
+    ratio = np.log(models["toxic"][0]) - np.log(models["ordinary"][0])
     ratio[0] = 0.0
-    return ToxicityModel(stems, ratio, codes[order], (double[0] - double[1])[order])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            i, j = (np.array([stems.get(s, 0) for s in b.column(c).to_pylist()], np.int64) for c in ("first", "second"))
+            seen, own = np.zeros(len(i)), []
+            for name, (lower, followed, weight) in models.items():
+                n = b.column(name).to_numpy()
+                seen += n
+                own.append(np.log(np.maximum(n - discount, 0) / followed[i] + weight[i] * lower[j]))
+            mixed = ratio[j] + (own[0] - own[1] - ratio[j]) * seen / (seen + trust)
+            changed = np.maximum(mixed, MARGIN) != np.maximum(ratio[j], MARGIN)
+            yield pa.RecordBatch.from_arrays([pa.array((i * size + j)[changed]), pa.array(mixed[changed])], names=["pair", "ratio"])
+
+    two = pairs.mapInArrow(run, "pair long, ratio double").toPandas().sort_values("pair")
+    return ToxicityModel(stems, ratio, two["pair"].to_numpy(np.int64), two["ratio"].to_numpy(float))
 
 
 def calibrate(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> None:

@@ -7,7 +7,7 @@ import random
 from cleanledger.llm.language_id import document_languages, predict_language, train_languages
 from cleanledger.llm.quality import document_quality, judge_documents
 from cleanledger.llm.text import in_training_fold
-from cleanledger.llm.toxicity import THRESHOLD, document_toxicity, score_toxicity, train_toxicity
+from cleanledger.llm.toxicity import THRESHOLD, count_pairs, document_toxicity, score_toxicity, train_toxicity
 from tests.conftest import sf_dir
 
 
@@ -44,6 +44,27 @@ def test_rare_toxic_documents_are_flagged(spark):
     assert (flagged == (scored["toxic"] == 1)).all()
 
 
+def test_toxic_expressions_of_harmless_words_are_flagged(spark):
+    """All texts have the same words; in those marked toxic, two of them follow each other. The texts are made up here."""
+    rng = random.Random(5)
+    words, rows = [f"{a}{b}word" for a in "bcdfghjklm" for b in "aeiou"], []
+    for i in range(1200):
+        text = rng.choices(words, k=12)
+        text[3:3] = ["green", "ladder"] if i % 4 == 0 else ["ladder", rng.choice(words), "green"]
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(table, train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")))
+    held = scored.where(~in_training_fold(scored["doc_id"])).toPandas()
+    flagged = held["toxicity"] >= THRESHOLD
+    assert flagged[held["toxic"] == 1].mean() > 0.95
+    assert flagged[held["toxic"] == 0].mean() < 0.05
+
+
+def test_a_document_counts_a_pair_of_words_once(spark):
+    texts = spark.createDataFrame([("one two " * 50, 1), ("one two", 0), ("one two", 0)], "text string, toxic int")
+    assert {tuple(r) for r in count_pairs(texts).collect()} == {("", "one", 1, 2), ("one", "two", 1, 2), ("two", "one", 1, 0)}
+
+
 def test_toxicity_counts_all_labelled_documents(spark):
     rows = [(i, f"{i:04d} word", i % 2) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
