@@ -31,6 +31,8 @@ DEFAULT_READER_TOKENS = (
 WS = r"[\s\x{0B}\x{85}\p{Z}]"
 BLANK_PATTERN = rf"^{WS}*$"
 LEADING_TRAILING_WS = rf"^{WS}+|{WS}+$"
+# White space other than a plain blank, as Java writes it.
+OTHER_WS = r"[\s\x{0B}\x{85}\p{Z}&&[^ ]]"
 
 # Plain decimal literal: optional sign, digits, optional point and digits.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -92,8 +94,13 @@ def title_case(c: str | Column) -> Column:
 
 
 def normalize_spaces(c: str | Column) -> Column:
-    """Strip the ends and collapse each inner white-space run to one space."""
-    return F.regexp_replace(strip_ws(c), rf"{WS}+", " ")
+    """Strip the ends and collapse each inner white-space run to one space.
+
+    Most texts are in order already, which costs far less to find out than to rewrite them.
+    """
+    x = col_of(c)
+    untidy = x.startswith(" ") | x.endswith(" ") | x.contains("  ") | x.rlike(OTHER_WS)
+    return F.when(untidy, F.regexp_replace(strip_ws(x), rf"{WS}+", " ")).otherwise(x)
 
 
 def parse_date(c: str | Column, formats: Iterable[str]) -> Column:

@@ -141,8 +141,9 @@ def missing_numbers(df: DataFrame) -> DataFrame:
 
 def tidy_text(c: str | Column, placeholders: Sequence[str] = TITLED_PLACEHOLDERS) -> Column:
     """Text trimmed, with single inner spaces and in title case; NULL if a placeholder is left."""
-    t = title_case(normalize_spaces(c))
-    return F.when(t.isin(*placeholders), F.lit(None)).otherwise(t)
+    # As the element of an array the text is worked out once, not for the comparison and again for the result.
+    t = F.array(title_case(normalize_spaces(c)))
+    return F.get(F.transform(t, lambda x: F.when(~x.isin(*placeholders), x)), F.lit(0))
 
 
 def normalize_text(df: DataFrame, exclude: Sequence[str] = TEXT_EXCLUDE,

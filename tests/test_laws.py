@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cleanledger.functions import stats
-from cleanledger.functions.columns import parse_date, round_half_away, title_case
+from cleanledger.functions.columns import normalize_spaces, parse_date, round_half_away, title_case
 from cleanledger.operators import cleaning, features, outliers, validation
 from cleanledger.plans import reports
 from cleanledger.sources import files, versions
@@ -162,6 +162,20 @@ def test_title_case_restarts_after_non_letters(spark):
     assert got[1] == "École  Du\tNord"
 
 
+def test_white_space_of_every_kind_becomes_single_spaces(spark):
+    inner = ["a", "a b", "a  b", "a\tb", "a\u00a0b", "a \n\x0b\x85 b", "a\u3000b c"]
+    texts = [x + t + y for t in ["", *inner] for x in ("", " ", "\t", "\u00a0") for y in ("", " ", "\r\n", "  ")]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "s string")
+    assert all(r[1] == (None if r[0] is None else " ".join(r[0].split())) for r in df.select("s", normalize_spaces("s")).collect())
+
+
+def test_tidy_text_is_worked_out_once(spark):
+    df = spark.createDataFrame([(" NONE ",), ("o'neil  ltd",), (" ",), (None,)], "s string").select(cleaning.tidy_text("s").alias("t"))
+    assert [r[0] for r in df.collect()] == [None, "O'Neil Ltd", None, None]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_normalize_text_idempotent_and_case_blind(spark):
     # Made-up customer rows for the test.
     rows = [("AAAAA", "  big   CHEESE ltd ", "nan", None, "a street", "x", None, "1", "USA", "1", None),
